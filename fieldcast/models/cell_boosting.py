@@ -91,6 +91,7 @@ def _boost_class(cells: pa.Table, n_slots: int, settings: ClassBoostingSettings)
     entries, members, others = entries[:, order], cells["members"].to_numpy()[order], cells["others"].to_numpy()[order]
     tests, test_index = np.unique(entries, return_inverse=True)
     slot, side_end = tests >> (_SIZE_BITS + 1), np.searchsorted(tests, tests | _SIZE_MASK, side="right")
+    side_end[tests == _NO_ENTRY] = 0
     random = np.random.default_rng(settings.seed)
     score, gains, chosen, leaves = np.zeros(len(members)), np.zeros(n_slots), [], []
 

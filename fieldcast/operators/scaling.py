@@ -7,12 +7,31 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.functions.numeric import spread
 from fieldcast.operators.small import literal_table
 from fieldcast.sources import storage
 
 SCALER_SCHEMA = "column_name string, n_rows bigint, mean_value double, scale double"
 
 
+def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, scale and extremes, one row per column and group. A constant column has scale 1.
+
+    Stacking the columns first leaves five aggregates that compile well, instead of hundreds that do not.
+    """
+    stacked = rows.select(*by, F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value"))
+    constant = spread("value") == 0
+    statistics = stacked.groupBy(*by, "place").agg(
+        F.get(F.lit(list(columns)), F.col("place")).alias("column_name"),
+        F.count("*").alias("n_rows"),
+        F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean_value"),
+        F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("scale"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return statistics.drop("place")
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The mean and scale of some columns, as learnt from `n_rows` training rows."""
@@ -23,15 +42,8 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Self:
-        """Learn in one scan. A constant column gets scale 1; without rows, no column gets any."""
-        values = train.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns])
-        statistics = [f"array(avg(`{name}`), stddev_pop(`{name}`), min(`{name}`), max(`{name}`))" for name in columns]
-        n_rows, *found = values.selectExpr("count(*)", *statistics).first()
-        means, scales = {}, {}
-        for name, (mean, deviation, least, greatest) in zip(columns, found, strict=True):
-            if mean is not None:
-                means[name], scales[name] = (least, 1.0) if least == greatest else (mean, deviation or 1.0)
-        return cls(n_rows, means, scales)
+        """Learn in one scan. Without rows, nothing is learnt about any column."""
+        return cls._from_table(column_statistics(train, columns))
 
     def scaling_sql(self, name: str) -> str:
         """SQL for the standardised column; null if nothing was learnt about it."""
@@ -59,7 +71,11 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what `save` wrote."""
-        rows = spark.read.schema(SCALER_SCHEMA).parquet(storage.require(spark, path, "saved scaler")).collect()
+        return cls._from_table(spark.read.schema(SCALER_SCHEMA).parquet(storage.require(spark, path, "saved scaler")))
+
+    @classmethod
+    def _from_table(cls, statistics: DataFrame) -> Self:
+        rows = statistics.collect()
         return cls(
             max((row.n_rows for row in rows), default=0),
             {row.column_name: row.mean_value for row in rows},

@@ -94,14 +94,14 @@ class Series:
         kept = list(dict.fromkeys([*self.keys, *self.order, *columns]))
         return self._each(lambda rows: rows.select(kept), lambda rows: stage(rows.select(*kept, SEGMENT)))
 
-    def with_frames(self, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0) -> Self:
-        """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
+    def with_frames(self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0) -> Self:
+        """Let `compute` add window columns that look at most `before` rows back and `after` rows ahead."""
 
         def over_segments(rows: DataFrame) -> DataFrame:
-            computed = self._with_copies(rows, before, after).withColumns(columns(self._window(SEGMENT)))
+            computed = compute(self._with_copies(rows, before, after), self._window(SEGMENT))
             return computed.where(~F.col(IS_COPY)).drop(IS_COPY)
 
-        return self._each(lambda rows: rows.withColumns(columns(self._window())), over_segments)
+        return self._each(lambda rows: compute(rows, self._window()), over_segments)
 
     def with_running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of the non-null `value` from the start of the series to each row."""

@@ -2,45 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcast.operators.series import Series
 from fieldcast.sources.outputs import new_run
 from fieldcast.sources.tables import read_table, read_weather
 from fieldcast.weather.features import (
     CHANGE_FEATURES,
     IDENTITY,
     LAG_FEATURES,
+    LAG_STEPS,
+    LOOKBACK,
     ROLLING_FEATURES,
     feature_table,
     station_series,
-    with_bounded_features,
-    with_features,
+    with_dry_spell,
+    with_lags_and_changes,
+    with_rolling_features,
 )
 from fieldcast.weather.indices import dry_spells, season_indices
 
 
-def _bounded_features(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    series = station_series(read_table(spark, data_dir, "weather_obs"))
-    return with_bounded_features(series).rows.select(*IDENTITY, *names)
+def _series(spark: SparkSession, data_dir: str) -> Series:
+    return station_series(read_table(spark, data_dir, "weather_obs").drop("station_id"))
+
+
+def _rolled(spark: SparkSession, data_dir: str) -> Series:
+    return _series(spark, data_dir).with_frames(with_rolling_features, before=LOOKBACK)
 
 
 def weather_lags_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain and temperature 1 to 30 readings earlier, and the changes since the previous reading."""
-    return _bounded_features(spark, data_dir, *LAG_FEATURES, *CHANGE_FEATURES)
+    lagged = _series(spark, data_dir).with_frames(with_lags_and_changes, before=max(LAG_STEPS))
+    return lagged.rows.select(*IDENTITY, *LAG_FEATURES, *CHANGE_FEATURES)
 
 
 def weather_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain and temperature statistics over each station's last 7, 14, 30 and 90 readings."""
-    return _bounded_features(spark, data_dir, *ROLLING_FEATURES)
+    return _rolled(spark, data_dir).rows.select(*IDENTITY, *ROLLING_FEATURES)
 
 
 def growing_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat available for growth at each reading, and its sum over the last 30."""
-    return _bounded_features(spark, data_dir, "gdd", "gdd_cumsum_30d")
+    return _rolled(spark, data_dir).rows.select(*IDENTITY, "gdd", "gdd_cumsum_30d")
 
 
 def dry_spell_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long it has been dry at each reading, and its rain relative to recent rain."""
-    series = station_series(read_table(spark, data_dir, "weather_obs"))
-    return with_features(series).rows.select(*IDENTITY, "dry_spell_days", "moisture_index")
+    return with_dry_spell(_rolled(spark, data_dir)).rows.select(*IDENTITY, "dry_spell_days", "moisture_index")
 
 
 def dry_spell_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,14 +85,14 @@ class StoredTable(VersionedFolder):
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         with self.new_version(WHOLE, label) as folder:
-            rows.write.parquet(folder)
+            storage.write_parquet(rows, folder)
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Upsert or append `rows`. A labelled batch is applied once, however often it is offered."""
         if label and self.holds(label):
             return
         with self.new_version(CHANGES if self.exists() else WHOLE, label) as folder:
-            rows.write.parquet(folder)
+            storage.write_parquet(rows, folder)
         if self.keys and self._changes_outweigh_base():
             self.replace(self.read(), label)
 

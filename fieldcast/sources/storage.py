@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FEW_DOUBLES = 16
+
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -104,9 +106,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write `rows` as a new Parquet table.
+
+    Feature tables are mostly doubles that seldom repeat. Trying dictionaries on those doubles the time
+    of the write, so such tables keep dictionaries for their text only.
+    """
+    writer = rows.write
+    if sum(kind == "double" for _, kind in rows.dtypes) > _FEW_DOUBLES:
+        text = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
+        writer = writer.options(**{"parquet.enable.dictionary": False}, **text)
+    writer.parquet(path)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

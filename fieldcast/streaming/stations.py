@@ -21,15 +21,7 @@ from fieldcast.sources.outputs import StoredTable
 from fieldcast.sources.storage import stage
 from fieldcast.sources.tables import MEASURES
 from fieldcast.streaming.runner import start_stream
-from fieldcast.weather.features import (
-    IDENTITY,
-    LOOKBACK,
-    MODEL_INPUTS,
-    READING_ORDER,
-    frame_features,
-    in_series,
-    row_features,
-)
+from fieldcast.weather.features import IDENTITY, LOOKBACK, MODEL_INPUTS, READING_ORDER, in_series, with_bounded_features
 
 CONDITIONS = (
     *IDENTITY,
@@ -71,9 +63,9 @@ def advance_tails(arrivals: DataFrame, tails: DataFrame | None) -> DataFrame:
 def newest_with_features(tails: DataFrame) -> DataFrame:
     """One row per station: its newest reading, with the same features as in a batch."""
     in_order = Window.partitionBy("location").orderBy(*READING_ORDER)
-    newest = _recent(tails).withColumns(frame_features(in_order)).where(F.col("age") == 1)
+    newest = with_bounded_features(_recent(tails), in_order).where(F.col("age") == 1)
     spells = tails.groupBy("location").agg(F.count_if("in_dry_spell").alias("dry_spell_days"))
-    return newest.withColumns(row_features()).join(spells, "location").select(*IDENTITY, "n_rows", *MODEL_INPUTS)
+    return newest.join(spells, "location").select(*IDENTITY, "n_rows", *MODEL_INPUTS)
 
 
 def growing_conditions(newest: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldcast.functions.agronomy import degree_days, is_dry, moisture_index, rain_events, stress_events
 from fieldcast.functions.calendar import calendar_parts, cyclical
 from fieldcast.functions.numeric import indicator
+from fieldcast.operators.rolling import Rolling, with_rolling
 from fieldcast.operators.series import Series
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.zones import with_zone
@@ -20,17 +21,17 @@ READING_ORDER = ("obs_time", "row_id")
 
 LAG_STEPS = (1, 3, 7, 14, 30)
 ROLLING_SIZES = (7, 14, 30, 90)
-INDEX_SIZE = 30
 LOOKBACK = max(*LAG_STEPS, max(ROLLING_SIZES) - 1)
 
-_LAGGED = ("prcp", "tavg")
-_ROLLED = (("prcp", "mean"), ("prcp", "sum"), ("prcp", "std"), ("tavg", "mean"))
-_STATISTICS = {"mean": F.avg, "sum": F.sum, "std": F.stddev_samp}
+_LAGGED = {f"{measure}_lag_{steps}": (measure, steps) for steps in LAG_STEPS for measure in ("prcp", "tavg")}
+_ROLLED = {
+    f"{measure}_rolling_{statistic}_{size}d": Rolling(measure, statistic, size)
+    for size in ROLLING_SIZES
+    for measure, statistic in (("prcp", "mean"), ("prcp", "sum"), ("prcp", "std"), ("tavg", "mean"))
+}
 _CHANGED = {"prcp_change": "prcp", "temp_change": "tavg", "pressure_change": "pres"}
 
-LAG_FEATURES = tuple(f"{measure}_lag_{steps}" for steps in LAG_STEPS for measure in _LAGGED)
-ROLLING_FEATURES = tuple(f"{measure}_rolling_{name}_{size}d" for size in ROLLING_SIZES for measure, name in _ROLLED)
-CHANGE_FEATURES = tuple(_CHANGED)
+LAG_FEATURES, ROLLING_FEATURES, CHANGE_FEATURES = tuple(_LAGGED), tuple(_ROLLED), tuple(_CHANGED)
 FEATURES = (
     *LAG_FEATURES,
     *ROLLING_FEATURES,
@@ -59,9 +60,8 @@ def event_conditions() -> dict[str, Column]:
 
 
 def row_features() -> dict[str, Column]:
-    """The features that need only the reading itself."""
+    """Temperature range, position in the year, event flags and interactions of a reading."""
     return {
-        "gdd": degree_days(F.col("tmin"), F.col("tmax")),
         "temp_range": F.col("tmax") - F.col("tmin"),
         **cyclical("month", F.month("obs_time"), 12),
         **cyclical("day_of_year", F.dayofyear("obs_time"), 365),
@@ -71,35 +71,23 @@ def row_features() -> dict[str, Column]:
     }
 
 
-def lags(window: WindowSpec, steps: Sequence[int] = LAG_STEPS) -> dict[str, Column]:
-    """Rain and temperature some readings earlier."""
-    return {f"{measure}_lag_{k}": F.lag(measure, k).over(window) for k in steps for measure in _LAGGED}
+def with_lags_and_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add rain and temperature some readings earlier, and the differences from the previous reading."""
+    lags = {name: F.lag(measure, steps).over(window) for name, (measure, steps) in _LAGGED.items()}
+    changes = {name: F.col(measure) - F.lag(measure).over(window) for name, measure in _CHANGED.items()}
+    return rows.withColumns(lags | changes)
 
 
-def changes(window: WindowSpec) -> dict[str, Column]:
-    """Differences from the previous reading."""
-    return {name: F.col(measure) - F.lag(measure).over(window) for name, measure in _CHANGED.items()}
+def with_rolling_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the rolling statistics, degree days and moisture index, over frames that end with the reading."""
+    with_heat = rows.withColumn("gdd", degree_days(F.col("tmin"), F.col("tmax")))
+    rolled = with_rolling(with_heat, window, _ROLLED | {"gdd_cumsum_30d": Rolling("gdd", "sum", 30)})
+    return rolled.withColumn("moisture_index", moisture_index(F.col("prcp"), F.col("prcp_rolling_mean_30d")))
 
 
-def rolling_statistics(window: WindowSpec, sizes: Sequence[int] = ROLLING_SIZES) -> dict[str, Column]:
-    """Rain and temperature statistics over frames that end with the reading; nulls are skipped."""
-    return {
-        f"{measure}_rolling_{name}_{size}d": _STATISTICS[name](measure).over(window.rowsBetween(1 - size, 0))
-        for size in sizes
-        for measure, name in _ROLLED
-    }
-
-
-def frame_features(window: WindowSpec) -> dict[str, Column]:
-    """The features that need up to `LOOKBACK` earlier readings."""
-    recent = window.rowsBetween(1 - INDEX_SIZE, 0)
-    return {
-        **lags(window),
-        **changes(window),
-        **rolling_statistics(window),
-        "gdd_cumsum_30d": F.sum(degree_days(F.col("tmin"), F.col("tmax"))).over(recent),
-        "moisture_index": moisture_index(F.col("prcp"), F.avg("prcp").over(recent)),
-    }
+def with_bounded_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add every feature that needs at most `LOOKBACK` earlier readings, which is all but the dry spell."""
+    return with_lags_and_changes(with_rolling_features(rows, window), window).withColumns(row_features())
 
 
 def with_dry_spell(series: Series) -> Series:
@@ -107,14 +95,9 @@ def with_dry_spell(series: Series) -> Series:
     return series.with_run_length("dry_spell_days", is_dry(F.col("prcp")))
 
 
-def with_bounded_features(series: Series) -> Series:
-    """Add every feature but the dry spell. Those a query does not select are never computed."""
-    return series.with_frames(frame_features, before=LOOKBACK).with_columns(row_features())
-
-
 def with_features(series: Series) -> Series:
-    """Add all `FEATURES`, with one shuffle and one sort."""
-    return with_dry_spell(with_bounded_features(series))
+    """Add all `FEATURES`, with one shuffle and one sort. Those a query does not select are never computed."""
+    return with_dry_spell(series.with_frames(with_bounded_features, before=LOOKBACK))
 
 
 def feature_table(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:

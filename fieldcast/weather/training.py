@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numeric import all_present
 from fieldcast.operators.profile import most_frequent, overview
 from fieldcast.operators.ranking import top_per_group
-from fieldcast.operators.scaling import Scaler
+from fieldcast.operators.scaling import column_statistics
 from fieldcast.operators.series import Series
 from fieldcast.operators.splits import TEST, TRAIN, earliest_share, of_split
 from fieldcast.sources.storage import stage
@@ -21,7 +21,6 @@ from fieldcast.weather.features import (
     MODEL_INPUTS,
     READING_ORDER,
     station_series,
-    with_bounded_features,
     with_features,
 )
 from fieldcast.weather.zones import with_zone
@@ -51,8 +50,8 @@ def newest_complete_readings(readings: DataFrame, zone_lists: DataFrame) -> Data
 def with_targets(series: Series) -> Series:
     """Add the rain 1, 3 and 7 rows ahead, and drop the rows at the end that lack one of them."""
 
-    def targets(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead("prcp", horizon).over(window) for horizon, name in TARGETS.items()}
+    def targets(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: F.lead("prcp", horizon).over(window) for horizon, name in TARGETS.items()})
 
     return series.with_frames(targets, after=max(HORIZONS)).where(all_present(TARGETS.values()))
 
@@ -95,12 +94,13 @@ def lookback_windows(
     The window ends just before the row, or with it if `include_current` is set.
     """
 
-    def lookback(window: WindowSpec) -> dict[str, Column]:
-        return {"lookback": F.collect_list(F.array(*columns)).over(window.rowsBetween(-length, 0))}
+    def lookback(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        steps = [F.lag("step", back).over(window) for back in range(length, -1, -1)]
+        chosen = steps[1:] if include_current else steps[:-1]
+        windows = F.when(steps[0].isNotNull(), F.array(*chosen))
+        return rows.withColumn("step", F.array(*columns)).withColumn("lookback", windows).drop("step")
 
-    rows = split_series(training).with_frames(lookback, before=length).rows
-    full = rows.where(F.size("lookback") > length)
-    return full.withColumn("lookback", F.slice("lookback", 2 if include_current else 1, length))
+    return split_series(training).with_frames(lookback, before=length).rows.where(F.col("lookback").isNotNull())
 
 
 def split_summary(training: DataFrame) -> DataFrame:
@@ -108,22 +108,20 @@ def split_summary(training: DataFrame) -> DataFrame:
 
     Standardising keeps order, so only each input's extremes are scaled, not its rows.
     """
-    scaler = Scaler.fit(of_split(training, TRAIN), MODEL_INPUTS)
-    extremes = training.groupBy("split").agg(
-        *[
-            F.expr(f"struct({', '.join(f'{end}({name}) AS {name}' for name in MODEL_INPUTS)})").alias(end)
-            for end in ("min", "max")
-        ]
-    )
-    scaled = [scaler.scaled(name) for name in MODEL_INPUTS]
+    statistics = stage(column_statistics(training, MODEL_INPUTS, by=["split"]))
+    scales = of_split(statistics, TRAIN).select("column_name", "mean_value", "scale", F.col("n_rows").alias("n_train"))
+    n_test = of_split(statistics, TEST).agg(F.max("n_rows")).scalar()
     ranges = (
-        extremes.select("split", F.inline(F.array("min", "max")))
+        statistics.drop("mean_value", "scale")
+        .join(scales, "column_name", "left")
         .groupBy("split")
-        .agg(F.min(F.least(*scaled)).alias("scaled_min"), F.max(F.greatest(*scaled)).alias("scaled_max"))
+        .agg(
+            F.min((F.col("min_value") - F.col("mean_value")) / F.col("scale")).alias("scaled_min"),
+            F.max((F.col("max_value") - F.col("mean_value")) / F.col("scale")).alias("scaled_max"),
+            F.try_divide(F.coalesce(F.max("n_train"), F.lit(0)), n_test).alias("train_test_ratio"),
+        )
     )
-    n_test = training.count() - scaler.n_rows
-    sizes = overview(training, "location", "obs_time", by=["split"]).drop("span_days")
-    return sizes.join(ranges, "split").withColumn("train_test_ratio", F.try_divide(F.lit(scaler.n_rows), F.lit(n_test)))
+    return overview(training, "location", "obs_time", by=["split"]).drop("span_days").join(ranges, "split")
 
 
 def attrition(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
@@ -136,7 +134,7 @@ def attrition(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
         .groupBy("location")
         .agg(F.count("*").alias("n_raw"), F.count("obs_time").alias("n_timed"))
     )
-    series = with_bounded_features(station_series(with_zone(readings, zone_lists, "inner")))
+    series = with_features(station_series(with_zone(readings, zone_lists, "inner")))
     complete = series.rows.groupBy("location").agg(
         F.count("*").alias("n_zoned"), F.count_if(all_present(_DECISIVE_COLUMNS)).alias("n_complete")
     )
