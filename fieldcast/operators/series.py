@@ -41,14 +41,16 @@ def segment_count(n_rows: int, limit: int) -> int:
 class Series:
     """Rows grouped by non-null `keys` and sorted by `order`, which must be unique within a group.
 
-    `short` holds the series that fit one task. `long` holds the others, with a segment number that
-    never falls along `order`. Either may be absent.
+    `short` holds the series that fit one task. `long` holds the others, with a number below `segments`
+    that never falls along `order`; once `placed`, each segment is a partition. Either may be absent.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     short: DataFrame | None
-    long: DataFrame | None
+    long: DataFrame | None = None
+    segments: int = 0
+    placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -58,18 +60,18 @@ class Series:
         sizes = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
         longest = sizes.orderBy(F.desc("_rows")).limit(MAX_SEGMENTS).toArrow()
         if not longest.num_rows:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, rows)
         long_keys = F.broadcast(spark.createDataFrame(longest, sizes.schema).select(keys))
         segments = segment_count(sum(longest["_rows"].to_pylist()), limit)
         ranges = rows.join(long_keys, keys, "left_semi").repartitionByRange(segments, *keys, *order)
         # Range boundaries come from a sample, so they are written down before anything relies on them.
         long = stage(ranges.withColumn(SEGMENT, F.spark_partition_id()))
-        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), long)
+        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), long, segments)
 
     @classmethod
-    def of_segments(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column) -> Self:
-        """For a few long series whose segment follows from the row itself; nothing is counted or sampled."""
-        return cls(keys, order, None, rows.withColumn(SEGMENT, segment))
+    def of_shuffled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int) -> Self:
+        """For a few series ordered first by a uniform draw from [0, 1), whose equal slices are equal segments."""
+        return cls(keys, order, None, rows.withColumn(SEGMENT, (F.col(order[0]) * segments).cast("int")), segments)
 
     @property
     def rows(self) -> DataFrame:
@@ -92,16 +94,26 @@ class Series:
     def settle(self, columns: Sequence[str]) -> Self:
         """Keep only `columns` and compute the long series now, since each later step reads them twice."""
         kept = list(dict.fromkeys([*self.keys, *self.order, *columns]))
-        return self._each(lambda rows: rows.select(kept), lambda rows: stage(rows.select(*kept, SEGMENT)))
+        settled = self._each(lambda rows: rows.select(kept), lambda rows: stage(rows.select(*kept, SEGMENT)))
+        return replace(settled, placed=False)
+
+    def with_frames(
+        self,
+        compute: Callable[[DataFrame, WindowSpec], DataFrame],
+        before: int = 0,
+        after: int = 0,
+        reads: Sequence[str] | None = None,
+    ) -> Self:
+        """Let `compute` add window columns that look at most `before` rows back and `after` rows ahead.
 
-    def with_frames(self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0) -> Self:
-        """Let `compute` add window columns that look at most `before` rows back and `after` rows ahead."""
+        Naming the columns it `reads` from other rows spares copying the rest between segments.
+        """
 
         def over_segments(rows: DataFrame) -> DataFrame:
-            computed = compute(self._with_copies(rows, before, after), self._window(SEGMENT))
+            computed = compute(self._with_copies(rows, before, after, reads), self._window(SEGMENT))
             return computed.where(~F.col(IS_COPY)).drop(IS_COPY)
 
-        return self._each(lambda rows: compute(rows, self._window()), over_segments)
+        return replace(self._each(lambda rows: compute(rows, self._window()), over_segments), placed=True)
 
     def with_running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of the non-null `value` from the start of the series to each row."""
@@ -137,13 +149,12 @@ class Series:
 
         Every row with that many predecessors is marked exactly once; unmarked rows are only context.
         """
-        padded = self._each(
-            lambda rows: rows.withColumns({SEGMENT: F.lit(0), IS_COPY: F.lit(False)}),
-            lambda rows: self._with_copies(rows, before, 0),
-        )
-        rows = reduce(DataFrame.unionByName, [part for part in (padded.short, padded.long) if part is not None])
-        marked = rows.withColumn(flag, ~F.col(IS_COPY) & (F.row_number().over(self._window(SEGMENT)) > before))
-        return marked.sortWithinPartitions(*self.keys, SEGMENT, *self.order).drop(SEGMENT, IS_COPY)
+
+        def marked(rows: DataFrame, *within: str) -> DataFrame:
+            flagged = rows.withColumn(flag, F.row_number().over(self._window(*within)) > before)
+            return flagged.sortWithinPartitions(*self.keys, *within, *self.order)
+
+        return self._each(marked, lambda rows: marked(self._with_copies(rows, before, 0), SEGMENT).drop(IS_COPY)).rows
 
     def _each(
         self, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame] | None = None
@@ -168,17 +179,23 @@ class Series:
             earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
             summaries = rows.groupBy(segment_key).agg(aggregate(value).alias("_own"))
             carried = summaries.select(*segment_key, aggregate(F.col("_own")).over(earlier).alias("_earlier"))
-            joined = rows.join(F.broadcast(carried), segment_key)
+            joined = (rows if self.placed else self._place(rows)).join(F.broadcast(carried), segment_key)
             return joined.withColumn(name, combine(so_far(SEGMENT), F.col("_earlier"))).drop("_earlier")
 
-        return self._each(lambda rows: rows.withColumn(name, so_far()), over_segments)
+        return replace(self._each(lambda rows: rows.withColumn(name, so_far()), over_segments), placed=True)
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Left to itself, adaptive execution would merge well-compressed segments back into one task."""
+        return rows.repartitionById(self.segments, SEGMENT)
 
-    def _with_copies(self, rows: DataFrame, before: int, after: int) -> DataFrame:
+    def _with_copies(self, rows: DataFrame, before: int, after: int, reads: Sequence[str] | None = None) -> DataFrame:
+        source = rows if reads is None else rows.select(*self.keys, *self.order, SEGMENT, *reads)
         padded = rows.withColumn(IS_COPY, F.lit(False))
         for count, direction in ((before, 1), (after, -1)):
             if count:
-                padded = padded.unionByName(self._edge_copies(rows, count, direction).withColumn(IS_COPY, F.lit(True)))
-        return padded
+                copies = self._edge_copies(source, count, direction).withColumn(IS_COPY, F.lit(True))
+                padded = padded.unionByName(copies, allowMissingColumns=True)
+        return self._place(padded)
 
     def _edge_copies(self, rows: DataFrame, count: int, direction: int) -> DataFrame:
         """Copy the `count` rows at each segment's edge to the later (1) or earlier (-1) segments that see them.

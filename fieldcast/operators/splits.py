@@ -95,14 +95,10 @@ def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
 def shuffle_classes(
     rows: DataFrame, label: str, key: Sequence[str], sizes: Mapping[str, int], draw: Column
 ) -> DataFrame:
-    """Number the rows of each class from 1, in column `place`, by rising uniform `draw`.
-
-    Equal slices of a uniform draw are equal segments, so no boundaries have to be sampled.
-    """
-    wanted = segment_count(max(sizes.values(), default=0), task_rows(rows.sparkSession))
+    """Number the rows of each class from 1, in column `place`, by rising uniform `draw`."""
+    wanted = segment_count(sum(sizes.values()), task_rows(rows.sparkSession))
     segments = min(wanted, MAX_SEGMENTS // max(len(sizes), 1))
-    drawn = rows.withColumn("_draw", draw)
-    series = Series.of_segments(drawn, [label], ["_draw", *key], F.floor(F.col("_draw") * segments))
+    series = Series.of_shuffled(rows.withColumn("_draw", draw), [label], ["_draw", *key], segments)
     return series.with_position("place").rows.drop("_draw")
 
 

@@ -7,7 +7,7 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY area_code, item, element, year ORDER BY released_on DESC, revision_id DESC) = 1)
 SELECT area_code, item, element, year,
     if(revision_id IS NULL, s.unit, w.unit) AS unit,
-    if(revision_id IS NULL, s.value, nullif(w.value, 'NaN'::DOUBLE)) AS value,
+    if(revision_id IS NULL, s.value, if(isnan(w.value), NULL, w.value)) AS value,
     if(revision_id IS NULL, s.flag, w.flag) AS flag,
     if(revision_id IS NULL, NULL, s.value) AS previous_value,
     released_on,

@@ -1,8 +1,8 @@
 SELECT * REPLACE (
-    nullif(tavg, 'NaN'::DOUBLE) AS tavg,
-    nullif(tmin, 'NaN'::DOUBLE) AS tmin,
-    nullif(tmax, 'NaN'::DOUBLE) AS tmax,
-    nullif(prcp, 'NaN'::DOUBLE) AS prcp,
-    nullif(wspd, 'NaN'::DOUBLE) AS wspd,
-    nullif(pres, 'NaN'::DOUBLE) AS pres)
+    if(isnan(tavg), NULL, tavg) AS tavg,
+    if(isnan(tmin), NULL, tmin) AS tmin,
+    if(isnan(tmax), NULL, tmax) AS tmax,
+    if(isnan(prcp), NULL, prcp) AS prcp,
+    if(isnan(wspd), NULL, wspd) AS wspd,
+    if(isnan(pres), NULL, pres) AS pres)
 FROM weather_obs

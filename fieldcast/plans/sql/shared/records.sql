@@ -1 +1 @@
-SELECT * REPLACE (nullif(value, 'NaN'::DOUBLE) AS value) FROM crop_records
+SELECT * REPLACE (if(isnan(value), NULL, value) AS value) FROM crop_records

@@ -10,23 +10,35 @@ TASK_ROWS_SETTING = "spark.fieldcast.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 CONCURRENT_JOBS = 8
 
+# Settings the jobs run best with. Whole-stage code for rows as wide as the feature table is too large
+# for the JVM to compile and runs several times slower than the per-operator code used beyond `maxFields`.
+PREFERRED_SETTINGS = {
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(
     app_name: str = "fieldcast", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with adaptive execution on; `settings` adds to or overrides the defaults."""
+    """Start a session for the library; `settings` adds to or overrides its defaults."""
     defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_preferred_settings(spark)
+    return spark
+
+
+def apply_preferred_settings(spark: SparkSession) -> None:
+    """Fill in those `PREFERRED_SETTINGS` that the session leaves unset. They affect speed only."""
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.functions.numeric import nan_to_null
+from fieldcast.session import apply_preferred_settings
 from fieldcast.sources import storage
 
 MEASURES = ("tavg", "tmin", "tmax", "prcp", "wspd", "pres")
@@ -29,7 +30,8 @@ SCHEMAS = {
 }
 
 
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def _open_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    apply_preferred_settings(spark)
     return storage.require(spark, f"{data_dir}/{name}.parquet", f"input table {name}")
 
 
@@ -40,7 +42,7 @@ def _without_nan(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `data_dir/name.parquet`, a file or a folder, with NaN taken as missing."""
-    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name)))
+    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(_open_table(spark, data_dir, name)))
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +55,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str |
 
     `options` go to Spark's file source; `maxBytesPerTrigger` limits the size of a batch.
     """
-    path = _table_path(spark, data_dir, name)
+    path = _open_table(spark, data_dir, name)
     if not storage.is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"

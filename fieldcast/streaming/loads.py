@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldcast.operators.small import empty_table
-from fieldcast.sources import csv_files
 from fieldcast.sources.csv_files import BAD_NUMBER, BAD_TIME, FIELD_COUNT, LOADED, SKIPPED
 from fieldcast.sources.outputs import StoredTable
 from fieldcast.sources.storage import cached
-from fieldcast.sources.tables import CROP_FIELDS, READING_FIELDS
 from fieldcast.streaming.runner import start_stream
 
 _OUTCOMES = (SKIPPED, LOADED, FIELD_COUNT, BAD_TIME, BAD_NUMBER)
@@ -63,26 +60,3 @@ class CsvLoad:
             self.accepted.add(batch.where(outcome == LOADED).drop("raw", "outcome"), label)
             self.quarantine.add(rejected.select("file_name", outcome.alias("reason"), "raw"), label)
             self._tallies.add(batch.groupBy("file_name").agg(*tallies), label)
-
-
-def _load_once(load: CsvLoad, parsed: DataFrame, fields: str) -> DataFrame:
-    load.start(parsed).awaitTermination()
-    return load.accepted.read() if load.accepted.exists() else empty_table(load.spark, f"file_name string, {fields}")
-
-
-def load_station_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Load the station CSV files in `folder` that are not yet in the table, and return the table.
-
-    Malformed lines go to `output_dir/quarantine` with their file name and the reason.
-    """
-    parsed = csv_files.parse_station_lines(csv_files.stream_station_files(spark, folder))
-    return _load_once(CsvLoad(spark, output_dir, "obs_time"), parsed, READING_FIELDS)
-
-
-def load_crop_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Load the crop statistics CSV files in `folder` that are not yet in the table, and return the table.
-
-    Malformed records go to `output_dir/quarantine` with their file name and the reason.
-    """
-    parsed = csv_files.parse_crop_records(csv_files.stream_crop_files(spark, folder))
-    return _load_once(CsvLoad(spark, output_dir), parsed, CROP_FIELDS)

@@ -53,7 +53,7 @@ def with_targets(series: Series) -> Series:
     def targets(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({name: F.lead("prcp", horizon).over(window) for horizon, name in TARGETS.items()})
 
-    return series.with_frames(targets, after=max(HORIZONS)).where(all_present(TARGETS.values()))
+    return series.with_frames(targets, after=max(HORIZONS), reads=["prcp"]).where(all_present(TARGETS.values()))
 
 
 def labelled_series(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> Series:
