@@ -82,8 +82,11 @@ def test_rolling_statistics_equal_direct_ones_even_after_a_huge_value(spark):
     wanted = {f"{name}_{size}": Rolling("x", name, size) for name in ("sum", "mean", "std") for size in (1, 3, 10, 31)}
     rolled = with_rolling(table, Window.partitionBy("key").orderBy("id"), wanted)
     assert rolled.columns == [*table.columns, *wanted]
-    direct = {"sum": np.sum, "mean": np.mean, "std": lambda frame: np.std(frame, ddof=1) if len(frame) > 1 else None}
+    direct = {"sum": np.sum, "mean": np.mean, "std": lambda frame: np.std(frame, ddof=1)}
     for row in rolled.collect():
         for name, (_, statistic, size) in wanted.items():
             frame = [value for value in values[max(row.id - size + 1, 0) : row.id + 1] if value is not None]
-            assert row[name] == pytest.approx(direct[statistic](frame) if frame else None, rel=1e-12, abs=1e-9)
+            if len(frame) < (2 if statistic == "std" else 1):
+                assert row[name] is None
+            else:
+                assert row[name] == pytest.approx(direct[statistic](frame), rel=1e-12, abs=1e-9)
