@@ -16,6 +16,7 @@ from fieldcast.sources.storage import MissingInputError, write_parquet
 _OPTION_HELP = {
     "data_dir": "folder that holds the input tables",
     "folder": "folder that holds the CSV files",
+    "csv_path": "a CSV file with a header, or a folder of them",
     "output_dir": "where tables, reports and models are kept",
     "model_path": "a saved model",
     "location": "a station name",
@@ -24,7 +25,8 @@ _OPTION_HELP = {
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the `plans` modules, by name."""
-    modules = [import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg]
+    names = [found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg]
+    modules = [import_module(f"{plans.__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules
@@ -39,11 +41,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(available_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, required=parameter.default is parameter.empty, help=_OPTION_HELP[parameter.name])
-        command.add_argument("--result", help="write the returned rows to this new Parquet table instead of showing them")
+            required = parameter.default is parameter.empty
+            command.add_argument(option, required=required, help=_OPTION_HELP[parameter.name])
+        command.add_argument("--result", help="write the returned rows to this new Parquet table")
         command.set_defaults(job=job)
     return parser
 

@@ -59,7 +59,11 @@ def leading_crop_trends(records: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("year").isNotNull())
         .join(leaders, ["element", "item"])
         .groupBy("element", "rank", "item", "year")
-        .agg(F.count("value").alias("n_values"), total("value").alias("total_value"), F.avg("value").alias("mean_value"))
+        .agg(
+            F.count("value").alias("n_values"),
+            total("value").alias("total_value"),
+            F.avg("value").alias("mean_value"),
+        )
     )
 
 

@@ -65,7 +65,9 @@ def modelling_table(wide: DataFrame) -> DataFrame:
 
 def log_pairs(wide: DataFrame) -> DataFrame:
     """ln(1 + area) and ln(1 + yield), where both exist."""
-    logs = wide.select(*CROP_KEY, F.log1p("area_harvested").alias("log_area"), F.log1p("yield_kg_ha").alias("log_yield"))
+    logs = wide.select(
+        *CROP_KEY, F.log1p("area_harvested").alias("log_area"), F.log1p("yield_kg_ha").alias("log_yield")
+    )
     return logs.dropna()
 
 

@@ -181,7 +181,8 @@ def _fit_across_cluster(counts: DataFrame, n_cells: int, n_classes: int, n_slots
         return F.struct(F.shiftright(entry, _SIZE_BITS + 1), sign * entry.bitwiseAND(_SIZE_MASK) / GRID_STEPS)
 
     weighted = counts.select("cell", F.posexplode("counts").alias("label", "weight")).where(F.col("weight") > 0)
-    sparse = for_training(weighted, n_cells, ["cell", "label"]).withColumn("x", F.map_from_entries(F.transform("cell", unpack)))
+    dealt = for_training(weighted, n_cells, ["cell", "label"])
+    sparse = dealt.withColumn("x", F.map_from_entries(F.transform("cell", unpack)))
     dense = F.transform(F.sequence(F.lit(0), F.lit(n_slots - 1)), lambda slot: F.coalesce(F.col("x")[slot], F.lit(0.0)))
     booster = GBTClassifier(
         maxIter=settings.trees,

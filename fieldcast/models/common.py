@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.sources import storage
 
-# Every pass of an iterative learner pays per partition, so small inputs get few of them.
-_FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 10_000, 1_000_000
+_MOST_PARTITION_ROWS = 1_000_000
 
 
-def for_training(rows: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
-    """Deal rows evenly by their unique `key`, so that a seeded fit does not depend on how they were stored."""
+def for_training(rows: DataFrame, n_rows: int, key: Sequence[str], fewest_rows: int = 10_000) -> DataFrame:
+    """Deal rows evenly by their unique `key`, so that a seeded fit does not depend on how they were stored.
+
+    Every pass of an iterative learner pays per partition, so none gets fewer than about `fewest_rows`.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, n_rows // _FEWEST_PARTITION_ROWS), math.ceil(n_rows / _MOST_PARTITION_ROWS), 1)
+    partitions = max(min(cores, n_rows // fewest_rows), math.ceil(n_rows / _MOST_PARTITION_ROWS), 1)
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 

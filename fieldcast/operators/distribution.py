@@ -6,7 +6,7 @@ the cluster.
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A sketch of this accuracy misses a quantile's rank by at most 0.01% of the rows.
 SKETCH_ACCURACY = 10_000
+_FINEST_PROBABILITY = 10_000
 
 
 def stack_measures(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -40,11 +41,12 @@ def _ranked(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _quantile(probability: float) -> Column:
-    """Aggregate over `_ranked` rows. The position is a decimal, so one that is whole stays whole."""
-    position = F.lit(Decimal(str(probability))) * (F.col("n_values") - 1)
-    below = F.min(F.when(F.col("n_up_to") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("n_up_to") > F.ceil(position), F.col("value")))
-    return below + (above - below) * F.max((position % 1).cast("double"))
+    """Aggregate over `_ranked` rows. Positions are counted in whole parts, so none is off by a rounding error."""
+    share, parts = Fraction(probability).limit_denominator(_FINEST_PROBABILITY).as_integer_ratio()
+    position = share * (F.col("n_values") - 1)
+    below = F.min(F.when(F.col("n_up_to") * parts > position, F.col("value")))
+    above = F.min(F.when((F.col("n_up_to") - 1) * parts >= position, F.col("value")))
+    return below + (above - below) * (F.max(position % parts) / parts)
 
 
 def _quantile_columns(probabilities: Mapping[str, float]) -> list[Column]:

@@ -28,6 +28,10 @@ class _Moments(NamedTuple):
     total: str
     squares: str
 
+    @property
+    def mean(self) -> str:
+        return f"{self.total} / greatest({self.n}, 1D)"
+
 
 _STATISTICS = {
     "sum": "if({n} > 0, {total}, NULL)",
@@ -74,7 +78,7 @@ def _with_moments(rows: DataFrame, window: WindowSpec, columns: Sequence[str], s
         frame = _stored(column, size)
         sums.append(f"{' + '.join(part.n for part in parts)} AS {frame.n}")
         sums.append(f"{' + '.join(part.total for part in parts)} AS {frame.total}")
-        shifts = [f"({part.total} / greatest({part.n}, 1D) - {frame.total} / greatest({frame.n}, 1D))" for part in parts]
+        shifts = [f"({part.mean} - {frame.mean})" for part in parts]
         terms = [f"{part.squares} + {part.n} * {shift} * {shift}" for part, shift in zip(parts, shifts, strict=True)]
         squares.append(f"{' + '.join(terms)} AS {frame.squares}")
     return rows.withColumns(fetched).selectExpr("*", *sums).selectExpr("*", *squares).drop(*fetched)

@@ -19,7 +19,8 @@ def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 
     Stacking the columns first leaves five aggregates that compile well, instead of hundreds that do not.
     """
-    stacked = rows.select(*by, F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value"))
+    packed = rows.select(*by, F.array(*columns).cast("array<double>").alias("values"))
+    stacked = packed.select(*by, F.posexplode_outer("values").alias("place", "value"))
     constant = spread("value") == 0
     statistics = stacked.groupBy(*by, "place").agg(
         F.get(F.lit(list(columns)), F.col("place")).alias("column_name"),

@@ -50,6 +50,7 @@ class Series:
     short: DataFrame | None
     long: DataFrame | None = None
     segments: int = 0
+    long_keys: DataFrame | None = None
     placed: bool = False
 
     @classmethod
@@ -66,12 +67,13 @@ class Series:
         ranges = rows.join(long_keys, keys, "left_semi").repartitionByRange(segments, *keys, *order)
         # Range boundaries come from a sample, so they are written down before anything relies on them.
         long = stage(ranges.withColumn(SEGMENT, F.spark_partition_id()))
-        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), long, segments)
+        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), long, segments, long_keys)
 
     @classmethod
     def of_shuffled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int) -> Self:
         """For a few series ordered first by a uniform draw from [0, 1), whose equal slices are equal segments."""
-        return cls(keys, order, None, rows.withColumn(SEGMENT, (F.col(order[0]) * segments).cast("int")), segments)
+        long = rows.withColumn(SEGMENT, (F.col(order[0]) * segments).cast("int"))
+        return cls(keys, order, None, long, segments, rows.select(*keys).distinct())
 
     @property
     def rows(self) -> DataFrame:
@@ -91,6 +93,14 @@ class Series:
         """Remove columns."""
         return self._each(lambda rows: rows.drop(*names))
 
+    def with_lookup(self, lookup: DataFrame, how: str) -> Self:
+        """Join a table with one row per key. The long series get their few rows of it by broadcast."""
+        keys = list(self.keys)
+        return self._each(
+            lambda rows: rows.join(lookup, keys, how),
+            lambda rows: rows.join(F.broadcast(lookup.join(self.long_keys, keys, "left_semi")), keys, how),
+        )
+
     def settle(self, columns: Sequence[str]) -> Self:
         """Keep only `columns` and compute the long series now, since each later step reads them twice."""
         kept = list(dict.fromkeys([*self.keys, *self.order, *columns]))
@@ -209,4 +219,5 @@ class Series:
         final_segment = F.last(SEGMENT).over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         reaching = edges.withColumn("_reach", F.coalesce(F.lead(SEGMENT, count).over(along), final_segment))
         receivers = F.sequence(F.col(SEGMENT) + direction, F.col("_reach"))
-        return reaching.where(F.col("_reach") != F.col(SEGMENT)).withColumn(SEGMENT, F.explode(receivers)).drop("_reach")
+        travelling = reaching.where(F.col("_reach") != F.col(SEGMENT))
+        return travelling.withColumn(SEGMENT, F.explode(receivers)).drop("_reach")

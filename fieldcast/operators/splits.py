@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from fieldcast.operators.small import collect_at_most
 from fieldcast.session import task_rows
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-TRAIN_SHARE = Decimal("0.8")
+TRAIN_SHARE = Fraction(4, 5)
 FOLDS = 5
 SEED = 42
 MAX_CLASSES = 1000
@@ -24,12 +24,12 @@ def of_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def leading_rows(count: Column, share: Decimal = TRAIN_SHARE) -> Column:
+def leading_rows(count: Column, share: Fraction = TRAIN_SHARE) -> Column:
     """`share` of a row count, rounded down in exact arithmetic."""
-    return F.floor(count * F.lit(share)).cast("bigint")
+    return F.call_function("div", count * share.numerator, F.lit(share.denominator))
 
 
-def earliest_share(rows: DataFrame, time: str, tiebreak: str, share: Decimal = TRAIN_SHARE) -> Column:
+def earliest_share(rows: DataFrame, time: str, tiebreak: str, share: Fraction = TRAIN_SHARE) -> Column:
     """A condition that holds for the first `share` of `rows`, rounded down, by `time` and then `tiebreak`.
 
     Nothing is sorted but the one day on which the share runs out. That day is found from a count per
@@ -51,7 +51,7 @@ def earliest_share(rows: DataFrame, time: str, tiebreak: str, share: Decimal = T
     return (F.col(time) < cut) | ((F.col(time) == cut) & (F.col(tiebreak) < cut_tiebreak))
 
 
-def split_each_series(series: Series, share: Decimal = TRAIN_SHARE, validation: bool = False, gap: int = 0) -> Series:
+def split_each_series(series: Series, share: Fraction = TRAIN_SHARE, validation: bool = False, gap: int = 0) -> Series:
     """Add `ordinal` and `split`: the first `share` of each series trains and the rest tests.
 
     With `validation`, the training rows are divided again in the same way. The last `gap` rows before
@@ -76,7 +76,7 @@ def by_class(label: str, values: Mapping[str, float], data_type: str) -> Column:
     return F.coalesce(*choices, F.lit(None)).cast(data_type)
 
 
-def holdout_quotas(sizes: Mapping[str, int], share: Decimal = 1 - TRAIN_SHARE) -> dict[str, int]:
+def holdout_quotas(sizes: Mapping[str, int], share: Fraction = 1 - TRAIN_SHARE) -> dict[str, int]:
     """Share out the test rows among the classes by largest remainder; ties go alphabetically."""
     n_rows = sum(sizes.values())
     n_test = math.ceil(share * n_rows)
@@ -106,7 +106,7 @@ def stratified_split(
     rows: DataFrame,
     label: str,
     key: Sequence[str],
-    test_share: Decimal = 1 - TRAIN_SHARE,
+    test_share: Fraction = 1 - TRAIN_SHARE,
     folds: int = FOLDS,
     seed: int = SEED,
 ) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Loading folders of delivered CSV files into typed tables."""
+"""Getting CSV files into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.operators.small import empty_table
 from fieldcast.sources import csv_files
+from fieldcast.sources.csv_exports import read_crop_export, read_weather_export
+from fieldcast.sources.storage import exists, write_and_read, write_parquet
 from fieldcast.sources.tables import CROP_FIELDS, READING_FIELDS
 from fieldcast.streaming.loads import CsvLoad
+from fieldcast.weather.zones import zone_lists_from
 
 
 def _load_once(load: CsvLoad, parsed: DataFrame, fields: str) -> DataFrame:
@@ -29,3 +32,16 @@ def load_crop_files(spark: SparkSession, folder: str, output_dir: str) -> DataFr
     """
     parsed = csv_files.parse_crop_records(csv_files.stream_crop_files(spark, folder))
     return _load_once(CsvLoad(spark, output_dir), parsed, CROP_FIELDS)
+
+
+def import_weather(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Create the weather_obs input table from a CSV export, and default zone lists if there are none."""
+    readings = write_and_read(read_weather_export(spark, csv_path), f"{data_dir}/weather_obs.parquet")
+    if not exists(spark, f"{data_dir}/zone_lists.parquet"):
+        write_parquet(zone_lists_from(spark).coalesce(1), f"{data_dir}/zone_lists.parquet")
+    return readings
+
+
+def import_crops(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Create the crop_records input table from a CSV export."""
+    return write_and_read(read_crop_export(spark, csv_path), f"{data_dir}/crop_records.parquet")

@@ -21,17 +21,17 @@ from fieldcast.weather.features import (
 from fieldcast.weather.indices import dry_spells, season_indices
 
 
-def _series(spark: SparkSession, data_dir: str) -> Series:
-    return station_series(read_table(spark, data_dir, "weather_obs").drop("station_id"))
+def _series(spark: SparkSession, data_dir: str, *measures: str) -> Series:
+    return station_series(read_table(spark, data_dir, "weather_obs").select(*IDENTITY, *measures))
 
 
 def _rolled(spark: SparkSession, data_dir: str) -> Series:
-    return _series(spark, data_dir).with_frames(with_rolling_features, before=LOOKBACK)
+    return _series(spark, data_dir, "prcp", "tavg", "tmin", "tmax").with_frames(with_rolling_features, before=LOOKBACK)
 
 
 def weather_lags_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain and temperature 1 to 30 readings earlier, and the changes since the previous reading."""
-    lagged = _series(spark, data_dir).with_frames(with_lags_and_changes, before=max(LAG_STEPS))
+    lagged = _series(spark, data_dir, "prcp", "tavg", "pres").with_frames(with_lags_and_changes, before=max(LAG_STEPS))
     return lagged.rows.select(*IDENTITY, *LAG_FEATURES, *CHANGE_FEATURES)
 
 

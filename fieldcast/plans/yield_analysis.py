@@ -71,7 +71,8 @@ def crop_category_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     crops = crops.withColumn("crop_category", crop_category(F.col("item")))
     categories = crops.groupBy("crop_category").agg(F.sum("n_rows").alias("category_rows"))
     # One row per keyword rule, and one for the rest.
-    return crops.join(F.broadcast(categories), "crop_category").select("item", "crop_category", "n_rows", "category_rows")
+    joined = crops.join(F.broadcast(categories), "crop_category")
+    return joined.select("item", "crop_category", "n_rows", "category_rows")
 
 
 def yield_class_means(spark: SparkSession, data_dir: str) -> DataFrame:

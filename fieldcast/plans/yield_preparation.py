@@ -40,7 +40,8 @@ def yield_labels_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train = {name: size - n_test[name] for name, size in sizes.items() if size > n_test[name]}
     weights = balanced_weights(n_train)
     rows = [(name, code, n_train[name], n_test[name], weights[name]) for code, name in enumerate(n_train)]
-    return literal_table(spark, rows, "yield_class string, label_code int, n_train bigint, n_test bigint, weight double")
+    schema = "yield_class string, label_code int, n_train bigint, n_test bigint, weight double"
+    return literal_table(spark, rows, schema)
 
 
 def yield_feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:

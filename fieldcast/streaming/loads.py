@@ -51,7 +51,8 @@ class CsvLoad:
 
     def _store(self, batch: DataFrame, label: str) -> None:
         outcome = F.col("outcome")
-        tallies = [F.count("*").alias("n_lines"), *[F.count_if(outcome == name).alias(f"n_{name}") for name in _OUTCOMES]]
+        tallies = [F.count("*").alias("n_lines")]
+        tallies += [F.count_if(outcome == name).alias(f"n_{name}") for name in _OUTCOMES]
         if self.time:
             loaded_time = F.when(outcome == LOADED, F.col(self.time))
             tallies += [F.min(loaded_time).alias("first_time"), F.max(loaded_time).alias("last_time")]

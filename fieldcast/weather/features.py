@@ -14,7 +14,7 @@ from fieldcast.functions.numeric import indicator
 from fieldcast.operators.rolling import Rolling, with_rolling
 from fieldcast.operators.series import Series
 from fieldcast.sources.tables import MEASURES
-from fieldcast.weather.zones import with_zone
+from fieldcast.weather.zones import station_zones
 
 IDENTITY = ("row_id", "location", "obs_time")
 READING_ORDER = ("obs_time", "row_id")
@@ -103,5 +103,6 @@ def with_features(series: Series) -> Series:
 def feature_table(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
     """Every reading of a series with its zone, calendar parts, season and features."""
     calendar = calendar_parts("obs_time")
-    rows = with_features(station_series(with_zone(readings, zone_lists))).rows.withColumns(calendar)
+    series = station_series(readings).with_lookup(station_zones(zone_lists), "left")
+    rows = with_features(series).rows.withColumns(calendar)
     return rows.select(*IDENTITY, "station_id", *MEASURES, "zone", *calendar, *FEATURES)

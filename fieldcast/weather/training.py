@@ -23,7 +23,7 @@ from fieldcast.weather.features import (
     station_series,
     with_features,
 )
-from fieldcast.weather.zones import with_zone
+from fieldcast.weather.zones import station_zones
 
 HORIZONS = (1, 3, 7)
 TARGETS = {horizon: f"target_prcp_{horizon}d" for horizon in HORIZONS}
@@ -35,10 +35,13 @@ SEQUENCE_LENGTH = 30
 _DECISIVE_COLUMNS = ("station_id", *MEASURES, *LAG_FEATURES, *CHANGE_FEATURES, "moisture_index")
 
 
+def _zoned_features(readings: DataFrame, zone_lists: DataFrame) -> Series:
+    return with_features(station_series(readings).with_lookup(station_zones(zone_lists), "inner"))
+
+
 def complete_series(readings: DataFrame, zone_lists: DataFrame) -> Series:
     """The readings that have a zone, a station number, all measures and all features."""
-    series = station_series(with_zone(readings, zone_lists, "inner"))
-    return with_features(series).where(all_present(_DECISIVE_COLUMNS))
+    return _zoned_features(readings, zone_lists).where(all_present(_DECISIVE_COLUMNS))
 
 
 def newest_complete_readings(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
@@ -97,10 +100,11 @@ def lookback_windows(
     def lookback(rows: DataFrame, window: WindowSpec) -> DataFrame:
         steps = [F.lag("step", back).over(window) for back in range(length, -1, -1)]
         chosen = steps[1:] if include_current else steps[:-1]
-        windows = F.when(steps[0].isNotNull(), F.array(*chosen))
-        return rows.withColumn("step", F.array(*columns)).withColumn("lookback", windows).drop("step")
+        added = {"lookback": F.array(chosen), "place": F.row_number().over(window)}
+        return rows.withColumn("step", F.array(*columns)).withColumns(added)
 
-    return split_series(training).with_frames(lookback, before=length).rows.where(F.col("lookback").isNotNull())
+    windows = split_series(training).with_frames(lookback, before=length).rows
+    return windows.where(F.col("place") > length).drop("step", "place")
 
 
 def split_summary(training: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def attrition(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
         .groupBy("location")
         .agg(F.count("*").alias("n_raw"), F.count("obs_time").alias("n_timed"))
     )
-    series = with_features(station_series(with_zone(readings, zone_lists, "inner")))
+    series = _zoned_features(readings, zone_lists)
     complete = series.rows.groupBy("location").agg(
         F.count("*").alias("n_zoned"), F.count_if(all_present(_DECISIVE_COLUMNS)).alias("n_complete")
     )

@@ -11,11 +11,32 @@ from fieldcast.operators.distribution import QUARTILES, approximate_quantiles
 from fieldcast.operators.small import literal_table
 from fieldcast.sources.tables import MEASURES, SCHEMAS
 
+# East African weather stations by agro-ecological zone (ASAL: arid and semi-arid lands).
+DEFAULT_ZONES = {
+    "Coastal": ("Lamu", "Malindi", "Mombasa", "Voi"),
+    "Highlands": (
+        "Eldoret",
+        "Eldoret_Airstrip",
+        "Embu",
+        "Kakamega",
+        "Kericho",
+        "Kisii",
+        "Kisumu",
+        "Kitale",
+        "Meru",
+        "Nanyuki",
+        "Nyeri",
+    ),
+    "Nairobi": ("Nairobi_ACC", "Nairobi_Dagoretti", "Nairobi_Doonholm", "Nairobi_Wilson"),
+    "ASAL": ("Garissa", "Lodwar", "Mandera", "Marsabit", "Moyale", "Wajir"),
+    "Other": ("Makindu", "Masai_Mara", "Nakuru", "Narok"),
+}
+
 # One standard error of the distinct-station estimate, which keeps a 5% miss five errors away.
 STATION_COUNT_ERROR = 0.01
 
 
-def zone_lists_from(spark: SparkSession, stations_by_zone: Mapping[str, Sequence[str]]) -> DataFrame:
+def zone_lists_from(spark: SparkSession, stations_by_zone: Mapping[str, Sequence[str]] = DEFAULT_ZONES) -> DataFrame:
     """A `zone_lists` table from a hand-kept mapping; later entries win over earlier ones."""
     lists = [(number, zone, list(names)) for number, (zone, names) in enumerate(stations_by_zone.items())]
     return literal_table(spark, lists, SCHEMAS["zone_lists"])

@@ -10,7 +10,7 @@ BUSY_STATION = "Busy"
 
 # The last two sort differently by code point than by UTF-16 unit.
 STATIONS = [BUSY_STATION, "Parched", 'Côte, "B"', "busy", "Busy ", "", "Unlisted", "Ｚ", "\U0001f327"]
-ITEMS = ["Maize", "MAIZE", "Maize ", "Beans sown with maize", "Liquorice", "Yams", "Peas", "", "Té'a", "Ｚ", "\U0001f33d"]
+ITEMS = ["Maize", "MAIZE", "Maize ", "Beans with maize", "Liquorice", "Yams", "Peas", "", "Té'a", "Ｚ", "\U0001f33d"]
 
 STATION_LINES = [
     "2025-01-31,A,007,1,2,3,4,5,6",
@@ -94,7 +94,7 @@ def _figure(rng: random.Random, area: int, item: str, year: int, element: str) -
 
 def _figures(rng: random.Random, count: int, years: range) -> list[dict]:
     areas, elements = [1, 1, 2, 3, 4, 5, 2**35], ["Area harvested", "Yield"]
-    return [_figure(rng, rng.choice(areas), rng.choice(ITEMS), rng.choice(years), rng.choice(elements)) for _ in range(count)]
+    return [_figure(rng, *map(rng.choice, (areas, ITEMS, years, elements))) for _ in range(count)]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -104,13 +104,16 @@ def awkward_tables() -> dict[str, list[dict]]:
     versions = [_reading(rng, row["location"], row["obs_time"]) for row in corrected * 2]
     versions += [_reading(rng, name, datetime(2022, 1, 1)) for name in ("New", BUSY_STATION, None)]
     versions.append(_reading(rng, "Parched", datetime(2020, 9, 1, 12)) | {"prcp": 5.0})
-    updates = _numbered(rng, [row | {"issued_at": datetime(2025, 1, rng.randint(1, 3))} for row in versions], "update_id")
+    issued = [row | {"issued_at": datetime(2025, 1, rng.randint(1, 3))} for row in versions]
+    updates = _numbered(rng, issued, "update_id")
     records = _figures(rng, 1500, range(2017, 2024))
     records += [
-        {"area_code": 1, "item": "Sisal", "year": 2023, "element": name, "value": 9.0} for name in ("Area harvested", "Yield")
+        {"area_code": 1, "item": "Sisal", "year": 2023, "element": name, "value": 9.0}
+        for name in ("Area harvested", "Yield")
     ]
     records.append({"area_code": 9, "element": "Without values"})
-    releases = [row | {"released_on": date(2026, rng.randint(1, 2), 1)} for row in _figures(rng, 300, range(2022, 2026))]
+    revised = _figures(rng, 300, range(2022, 2026))
+    releases = [row | {"released_on": date(2026, rng.randint(1, 2), 1)} for row in revised]
     revisions = _numbered(rng, releases, "revision_id")
     lines = [
         {"file_name": name, "line_no": number, "line": line}
@@ -131,6 +134,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "crop_revisions": revisions + revisions[::7],
         "area_stations": [
             {"area_code": area, "location": name}
-            for area, name in [(1, BUSY_STATION), (1, BUSY_STATION), (1, ""), (2, "Parched"), (3, None), (4, "Silent"), (5, STATIONS[2])]
+            for area, name in zip(
+                (1, 1, 1, 2, 3, 4, 5), (BUSY_STATION, BUSY_STATION, "", "Parched", None, "Silent", STATIONS[2])
+            )
         ],
     }

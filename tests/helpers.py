@@ -73,7 +73,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order, with doubles equal up to rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    exact = [field.name for field in actual.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         ours, theirs = actual[name].combine_chunks(), expected[name].combine_chunks()
@@ -109,7 +109,10 @@ def dense_design(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     samples = by_sql(data_dir, "yield_modelling_table").to_pandas().dropna(subset="log_area")
     samples["is_train"] = samples.year < samples.year.max()
     train = samples[samples.is_train]
-    columns = {name: (samples[name] - train[name].mean()) / train[name].std(ddof=0) for name in ("log_area", "years_since_start")}
+    columns = {
+        name: (samples[name] - train[name].mean()) / train[name].std(ddof=0)
+        for name in ("log_area", "years_since_start")
+    }
     for name in ("crop_category", "item"):
         columns |= {f"{name}_{value}": (samples[name] == value) * 1.0 for value in sorted(set(train[name]))}
     samples = samples.set_index(["area_code", "item", "year"])

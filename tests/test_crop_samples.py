@@ -33,7 +33,7 @@ def test_the_first_present_figure_counts_and_equal_yields_are_high(spark):
 
 
 def test_categories_match_inside_words_and_the_first_rule_wins(spark):
-    expected = {"Buckwheat": "Cereals", "Beans sown with maize": "Cereals", "SWEET POTATOES": "RootTubers", "Péas": "Other"}
+    expected = {"Buckwheat": "Cereals", "Beans with maize": "Cereals", "SWEET POTATOES": "RootTubers", "Péas": "Other"}
     items = literal_table(spark, [(name,) for name in expected], "item string")
     assert dict(items.select("item", crop_category(F.col("item"))).collect()) == expected
 
@@ -45,7 +45,8 @@ def test_estimated_classes_follow_their_cuts(spark, awkward_dir):
     for share, cut in ((0.33, low), (0.67, high)):
         assert (rows.yield_kg_ha < cut).sum() <= (share + 0.001) * len(rows) + 1
         assert (rows.yield_kg_ha <= cut).sum() >= (share - 0.001) * len(rows) - 1
-    assert (rows.yield_class == np.select([rows.yield_kg_ha < low, rows.yield_kg_ha < high], ["Low", "Medium"], "High")).all()
+    expected = np.select([rows.yield_kg_ha < low, rows.yield_kg_ha < high], ["Low", "Medium"], "High")
+    assert (rows.yield_class == expected).all()
 
 
 def test_quotas_and_weights():
@@ -138,7 +139,8 @@ def test_synthetic_rows_even_out_the_classes_between_near_neighbours(spark, awkw
     synthetic = sorted(yield_preparation.yield_oversampling(spark, awkward_dir).collect())
     sizes = classes.value_counts().sort_index()
     assert synthetic
-    assert [row[:2] for row in synthetic] == [(name, n + 1) for name, size in sizes.items() for n in range(sizes.max() - size)]
+    numbering = [(name, n + 1) for name, size in sizes.items() for n in range(sizes.max() - size)]
+    assert [row[:2] for row in synthetic] == numbering
     for row in synthetic:
         base, neighbour = row[2:5], row[5:8]
         classmates = vectors.loc[classes.index[classes == row.yield_class]]

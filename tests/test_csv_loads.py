@@ -7,9 +7,10 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
-from fieldcast.plans.loads import load_crop_files, load_station_files
+from fieldcast.plans.loads import import_crops, import_weather, load_crop_files, load_station_files
+from fieldcast.plans.weather_profile import zone_climate_summary
 from fieldcast.sources.csv_files import BYTE_ORDER_MARK, STATION_HEADER
 from fieldcast.sources.storage import MissingInputError
 from fieldcast.streaming.loads import CsvLoad
@@ -64,7 +65,8 @@ def test_crop_records_come_back_exactly_as_written(spark, folder, output_dir):
     rng, expected = random.Random(6), []
 
     def text() -> str | None:
-        return "".join(rng.choices(["a", "é", " ", ",", '"', "\n", "\r\n", "\\", "#", "007"], k=rng.randrange(5))) or None
+        pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\\", "#", "007"]
+        return "".join(rng.choices(pieces, k=rng.randrange(5))) or None
 
     for number in range(40):
         content = io.StringIO(newline="")
@@ -72,7 +74,8 @@ def test_crop_records_come_back_exactly_as_written(spark, folder, output_dir):
         for _ in range(rng.randrange(30)):
             value = rng.choice([None, 1e-9, 12.5])
             record = (text(), 2**40, text(), text(), text(), None, 2025, text(), value, text(), text(), text())
-            quoting, ending = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
+            quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+            ending = rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
             csv.writer(content, quoting=quoting, lineterminator=ending).writerow(record)
             expected.append((f"{number}.csv", *record))
         (folder / f"{number}.csv").write_bytes(content.getvalue().encode())
@@ -94,10 +97,42 @@ def test_malformed_crop_records_are_quarantined(spark, folder, output_dir):
     accepted = load_crop_files(spark, str(folder), output_dir).collect()
     assert accepted == [("crops.csv", "C", 1, "04", "Yield", "Tea", 2025, 2025, "ha", 1200, "A", None, None)]
     rejected = CsvLoad(spark, output_dir).quarantine.read().collect()
-    assert {row.raw.strip(): row.reason for row in rejected} == {raw: reason for raw, reason in records.items() if reason}
+    expected = {raw: reason for raw, reason in records.items() if reason}
+    assert {row.raw.strip(): row.reason for row in rejected} == expected
 
 
 @pytest.mark.parametrize("load", [load_station_files, load_crop_files])
 def test_a_missing_folder_stops_the_load(spark, tmp_path, output_dir, load):
     with pytest.raises(MissingInputError, match="folder of CSV files not found"):
         load(spark, str(tmp_path / "nowhere"), output_dir)
+
+
+def test_an_imported_export_keeps_file_order_and_feeds_the_queries(spark, folder, output_dir):
+    lines = [f"Lamu,2021-01-01,,{number},1,2,0.5,4,5" for number in range(500)]
+    (folder / "weather.csv").write_text("\n".join(["location,time,snow,tavg,tmin,tmax,prcp,wspd,pres", *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    readings = import_weather(session, str(folder / "weather.csv"), output_dir)
+    assert sorted(readings.select("row_id", "tavg", "station_id").collect()) == [(n, n, None) for n in range(500)]
+    assert zone_climate_summary(spark, output_dir).collect() == [("Coastal", 249.5, 0.5, 250, 1)]
+
+
+def test_crop_headings_are_matched_by_name(spark, folder, output_dir):
+    header = '"Domain Code",Area Code (M49),Item Code (CPC),Item,Element,Year,Value,Note'
+    content = f'{header}\nC,7,01.1,Tea,Yield,2020,NA,"a\nb"'
+    (folder / "crops.csv").write_text(BYTE_ORDER_MARK + content, encoding="utf-8")
+    (record,) = import_crops(spark, str(folder), output_dir).collect()
+    assert record == (0, "C", 7, None, "Yield", "Tea", None, 2020, None, None, None, None, "a\nb")
+
+
+@pytest.mark.parametrize(
+    ("content", "error", "message"),
+    [
+        ("Item,Year\nTea,2020", ValueError, "no column for element, value"),
+        ("Item,Element,Year,Value\nTea,Yield,FY20,1", PySparkException, "column Year holds no int: FY20"),
+    ],
+)
+def test_a_faulty_export_stops_the_import(spark, folder, output_dir, content, error, message):
+    (folder / "crops.csv").write_text(content)
+    with pytest.raises(error, match=message):
+        import_crops(spark, str(folder), output_dir)

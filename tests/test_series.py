@@ -18,7 +18,7 @@ def rows(spark):
     rng = random.Random(1)
     keys = ["hot"] * 700 + ["warm"] * 130 + ["cool"] * 20 + ["single"]
     # Three times only, so most of the order rests on the id.
-    records = [(key, rng.randrange(3), number, rng.choice([None, 0.0, 0.0, rng.random()])) for number, key in enumerate(keys)]
+    records = [(key, rng.randrange(3), n, rng.choice([None, 0.0, 0.0, rng.random()])) for n, key in enumerate(keys)]
     rng.shuffle(records)
     return literal_table(spark, records, "key string, time int, id int, x double")
 
@@ -70,7 +70,8 @@ def test_marked_rows_directly_follow_their_predecessors(rows, task_limit):
     laid_out = Series.of(rows, ["key"], ["time", "id"]).in_sequence(5, "marked")
     actual = laid_out.withColumn("task", F.spark_partition_id()).toPandas()
     windows = [tuple(actual.id[place - 5 : place + 1]) for place in np.flatnonzero(actual.marked)]
-    expected = [tuple(ids.iloc[end - 5 : end + 1]) for _, ids in in_order(rows).groupby("key").id for end in range(5, len(ids))]
+    series = in_order(rows).groupby("key").id
+    expected = [tuple(ids.iloc[end - 5 : end + 1]) for _, ids in series for end in range(5, len(ids))]
     assert sorted(windows) == sorted(expected)
     assert (actual.task == actual.task.shift(5))[actual.marked].all()
 

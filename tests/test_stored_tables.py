@@ -69,7 +69,8 @@ def test_the_sorted_export_is_in_order_across_its_files(spark, awkward_dir, tmp_
     n_rows = weather_profile.weather_sorted_export(session, awkward_dir, str(tmp_path)).count()
     files = sorted(Path(latest_run(spark, tmp_path).folder).rglob("*.parquet"))
     assert len(files) > 1
-    assert [index for file in files for index in pq.ParquetFile(file).read()["sort_index"].to_pylist()] == list(range(n_rows))
+    stored = [index for file in files for index in pq.ParquetFile(file).read()["sort_index"].to_pylist()]
+    assert stored == list(range(n_rows))
 
 
 @pytest.mark.parametrize(
@@ -104,7 +105,11 @@ def test_a_feed_in_shuffled_parts_with_a_stop_gives_the_same_table(spark, tmp_pa
 def test_a_refresh_rewrites_only_the_rows_that_a_change_reaches(spark, tmp_path):
     # Station Dry has no rain until day 150; the others have rain every day.
     stations = {"Dry": 150, "Wet": 0, "Untouched": 0}
-    rows = [{"location": name, "obs_time": day(n), "prcp": 5.0 * (n >= dry)} for name, dry in stations.items() for n in range(200)]
+    rows = [
+        {"location": name, "obs_time": day(n), "prcp": 5.0 * (n >= dry)}
+        for name, dry in stations.items()
+        for n in range(200)
+    ]
     corrections = [
         {"update_id": number, "issued_at": day(999), "location": name, "obs_time": day(10), "prcp": 9.0}
         for number, name in enumerate(["Dry", "Wet"])

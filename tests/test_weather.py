@@ -28,13 +28,20 @@ YEARS_END = [
 
 def test_features_on_thresholds_gaps_and_missing_values(spark):
     readings = [
-        {"row_id": -number, "location": "A", "obs_time": datetime.fromisoformat(date), "prcp": prcp, "tmin": tmin, "tmax": tmax}
+        dict(row_id=-number, location="A", obs_time=datetime.fromisoformat(date), prcp=prcp, tmin=tmin, tmax=tmax)
         for number, (date, prcp, tmin, tmax, *_) in enumerate(YEARS_END)
     ]
     table = feature_table(spark_table(spark, "weather_obs", readings), zone_lists_from(spark, {}))
     events = list(event_conditions())
     actual = [
-        (row.week_of_year, row.gdd, row.dry_spell_days, row.prcp_rolling_sum_7d, row.prcp_change, {name for name in events if row[name]})
+        (
+            row.week_of_year,
+            row.gdd,
+            row.dry_spell_days,
+            row.prcp_rolling_sum_7d,
+            row.prcp_change,
+            {name for name in events if row[name]},
+        )
         for row in table.orderBy("obs_time").collect()
     ]
     assert actual == [case[4:] for case in YEARS_END]
@@ -46,7 +53,9 @@ def test_a_later_zone_list_wins(spark):
     assert dict(zones.collect()) == {"A": "Hills", "B": "Coast"}
 
 
-@pytest.mark.parametrize(("include_current", "expected"), [(False, [[1, 2, 3], [2, 3, 4]]), (True, [[2, 3, 4], [3, 4, 5]])])
+@pytest.mark.parametrize(
+    ("include_current", "expected"), [(False, [[1, 2, 3], [2, 3, 4]]), (True, [[2, 3, 4], [3, 4, 5]])]
+)
 def test_lookback_ends_before_or_with_the_row(spark, include_current, expected):
     readings = [{"row_id": n, "location": "A", "obs_time": day(n), "prcp": n} for n in range(1, 6)]
     training = spark_table(spark, "weather_obs", readings).withColumn("split", F.lit("train"))
@@ -57,7 +66,8 @@ def test_lookback_ends_before_or_with_the_row(spark, include_current, expected):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_estimated_quartiles_miss_their_rank_by_a_thousandth_at_most(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    values = by_sql(data_dir, "zoned_readings").to_pandas().melt("zone", MEASURES).dropna().groupby(["zone", "variable"]).value
+    stacked = by_sql(data_dir, "zoned_readings").to_pandas().melt("zone", MEASURES).dropna()
+    values = stacked.groupby(["zone", "variable"]).value
     estimates = weather_profile.approx_weather_quartiles(spark, data_dir).collect()
     assert sorted((row.zone, row.measure) for row in estimates) == sorted(values.groups)
     for row in estimates:
