@@ -9,37 +9,29 @@ While the summary fits a task, each class is boosted in a task of its own. Beyon
 across the cluster, at the price of several Spark jobs per tree.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier, OneVsRest, OneVsRestModel
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.models.cells import NO_TEST, CellBatch, cell_of_vector, last_passing_entry, slot_of, vector_of_cell
 from fieldcast.models.common import for_training
 from fieldcast.operators.splits import SEED
 from fieldcast.session import task_rows
 from fieldcast.sources.storage import stage
 
-GRID_STEPS = 8
-
 # Cells are far narrower than the rows that the task limit is set for.
 _CELLS_PER_TASK_ROW = 5
 
-# An entry of a cell packs its slot, its sign and its size in grid steps into one number. The same number
-# stands for the test "this slot is at least that far from zero on that side".
-_SIZE_BITS = 24
-_SIZE_MASK = (1 << _SIZE_BITS) - 1
-_NO_ENTRY, _NO_TEST = -(1 << _SIZE_BITS) - 1, -1
-
 # The L2 penalty on leaf values, and the least curvature that a leaf must hold.
 _LEAF_PENALTY, _LEAF_CURVATURE = 1.0, 1.0
 
@@ -56,85 +48,77 @@ class ClassBoostingSettings:
     seed: int = SEED
 
 
-def cell_of(slots: Column, values: Column) -> Column:
-    """The grid cell of a sparse vector, as an array of packed non-zero entries."""
-
-    def pack(slot: Column, value: Column) -> Column:
-        size = F.least(F.rint(F.abs(value) * GRID_STEPS), F.lit(_SIZE_MASK)).cast("bigint")
-        return F.when(size > 0, F.shiftleft(2 * slot.cast("bigint") + (value < 0).cast("int"), _SIZE_BITS) + size)
-
-    return F.array_compact(F.zip_with(slots, values, pack))
-
-
-def cell_of_vector(vector: Column) -> Column:
-    """The grid cell of an MLlib vector, sparse or dense."""
-    parts = F.unwrap_udt(vector)
-    return cell_of(F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1)), parts["values"])
-
-
-def _entry_matrix(cells: pa.ListArray) -> np.ndarray:
-    """One column per cell, padded to equal length."""
-    lengths = pc.list_value_length(cells).to_numpy()
-    entries = np.full((len(cells), lengths.max(initial=1)), _NO_ENTRY)
-    entries[np.arange(entries.shape[1]) < lengths[:, None]] = cells.flatten().to_numpy()
-    return np.ascontiguousarray(entries.T)
-
-
-def _passes(entries: np.ndarray, tests: np.ndarray) -> np.ndarray:
-    return ((entries >= tests) & (entries <= tests | _SIZE_MASK)).any(axis=0)
-
-
-def _boost_class(cells: pa.Table, n_slots: int, settings: ClassBoostingSettings) -> pa.Table:
+class _TreeGrower:
+    """Grows trees over a fixed set of cells, level by level, from the loss's slope and curvature in each."""
+
+    def __init__(self, cells: CellBatch, n_slots: int):
+        self.cells = cells
+        self.tests, self.entry_tests = np.unique(cells.entries, return_inverse=True)
+        self.stricter_end = np.searchsorted(self.tests, last_passing_entry(self.tests), side="right")
+        self.gains = np.zeros(n_slots)
+
+    def grow(self, slope: np.ndarray, curvature: np.ndarray, slots: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+        """The tests of a full tree on `slots`, top to bottom and left to right, and the leaf of each cell."""
+        offered = np.isin(slot_of(self.tests), slots)
+        node, chosen = np.zeros(self.cells.size, int), []
+        for level in range(depth):
+            slopes, curvatures = self._sums_by_outcome(node, 2**level, slope, curvature)
+            gain = _quality(slopes, curvatures).sum(axis=0) - _quality(slopes.sum(axis=0), curvatures.sum(axis=0))
+            gain *= offered & (curvatures.min(axis=0) >= _LEAF_CURVATURE)
+            best, best_gain = self.tests[gain.argmax(axis=1)], gain.max(axis=1)
+            splits = best_gain > 0
+            np.add.at(self.gains, slot_of(best[splits]), best_gain[splits])
+            chosen.append(np.where(splits, best, NO_TEST))
+            node = 2 * node + self.cells.passing(chosen[-1][node])
+        return np.concatenate(chosen), node
+
+    def _sums_by_outcome(self, node: np.ndarray, n_nodes: int, *quantities: np.ndarray) -> Iterator[np.ndarray]:
+        """Each quantity summed by outcome (fail, pass), node and test."""
+        place = node[self.cells.owners] * len(self.tests) + self.entry_tests
+        for values in quantities:
+            exact = np.bincount(place, values[self.cells.owners], n_nodes * len(self.tests)).reshape(n_nodes, -1)
+            running = exact.cumsum(axis=1)
+            passing = running[:, self.stricter_end - 1] - running + exact
+            yield np.stack([np.bincount(node, values, n_nodes)[:, None] - passing, passing])
+
+
+def _quality(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope**2 / (curvature + _LEAF_PENALTY)
+
+
+def _boost_class(counts: pa.Table, n_slots: int, settings: ClassBoostingSettings) -> pa.Table:
     """Newton boosting of the logistic loss for one class, from its `members` and `others` in each cell."""
-    entries = _entry_matrix(cells["cell"].combine_chunks())
-    order = np.lexsort(entries)
-    entries, members, others = entries[:, order], cells["members"].to_numpy()[order], cells["others"].to_numpy()[order]
-    tests, test_index = np.unique(entries, return_inverse=True)
-    slot, side_end = tests >> (_SIZE_BITS + 1), np.searchsorted(tests, tests | _SIZE_MASK, side="right")
-    side_end[tests == _NO_ENTRY] = 0
+    counts = counts.sort_by("cell_hash")
+    members, others = counts["members"].to_numpy(), counts["others"].to_numpy()
+    grower = _TreeGrower(CellBatch.of(counts["cell"].combine_chunks()), n_slots)
     random = np.random.default_rng(settings.seed)
-    score, gains, chosen, leaves = np.zeros(len(members)), np.zeros(n_slots), [], []
-
-    def node_sums(node: np.ndarray, width: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node and test, the sum over the cells that pass it and over those that do not."""
-        exact = np.bincount((node * len(tests) + test_index).ravel(), np.tile(values, len(entries)), width * len(tests))
-        running = np.cumsum(np.pad(exact.reshape(width, -1), ((0, 0), (1, 0))), axis=1)
-        passing = running[:, side_end] - running[:, :-1]
-        return passing, np.bincount(node, values, width)[:, None] - passing
-
-    def quality(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return slope**2 / (curvature + _LEAF_PENALTY)
-
+    score, all_tests, all_leaves = np.zeros(counts.num_rows), [], []
     for _ in range(settings.trees):
-        hits, misses = random.binomial(members, settings.row_share), random.binomial(others, settings.row_share)
-        offered = np.isin(slot, random.permutation(n_slots)[: max(round(settings.input_share * n_slots), 1)])
+        # Thinning each count is the same as sampling the rows behind it.
+        hits = random.binomial(members, settings.row_share)
+        rows = hits + random.binomial(others, settings.row_share)
+        slots = random.permutation(n_slots)[: math.ceil(settings.input_share * n_slots)]
         probability = 1 / (1 + np.exp(-score))
-        slope, curvature = hits - (hits + misses) * probability, (hits + misses) * probability * (1 - probability)
-        node = np.zeros(len(members), int)
-        for level in range(settings.depth):
-            (g_in, g_out), (h_in, h_out) = node_sums(node, 2**level, slope), node_sums(node, 2**level, curvature)
-            gain = quality(g_in, h_in) + quality(g_out, h_out) - quality(g_in + g_out, h_in + h_out)
-            gain *= offered & (np.minimum(h_in, h_out) >= _LEAF_CURVATURE)
-            best, best_gain = gain.argmax(axis=1), gain.max(axis=1)
-            np.add.at(gains, slot[best[best_gain > 0]], best_gain[best_gain > 0])
-            chosen.append(np.where(best_gain > 0, tests[best], _NO_TEST))
-            node = 2 * node + _passes(entries, chosen[-1][node])
-        g, h = (np.bincount(node, values, 2**settings.depth) for values in (slope, curvature))
-        leaves.append(settings.learning_rate * g / (h + _LEAF_PENALTY))
-        score += leaves[-1][node]
-    trees = {"tests": np.concatenate(chosen).reshape(settings.trees, -1), "leaves": np.array(leaves), "gains": gains}
-    return pa.table({"label": cells["label"][:1]} | {name: [values.tolist()] for name, values in trees.items()})
+        slope, curvature = hits - rows * probability, rows * probability * (1 - probability)
+        tests, leaf = grower.grow(slope, curvature, slots, settings.depth)
+        leaf_slope, leaf_curvature = (np.bincount(leaf, values, len(tests) + 1) for values in (slope, curvature))
+        leaves = settings.learning_rate * leaf_slope / (leaf_curvature + _LEAF_PENALTY)
+        score += leaves[leaf]
+        all_tests.append(tests)
+        all_leaves.append(leaves)
+    label = counts["label"][:1]
+    return pa.table({"label": label, "tests": [all_tests], "leaves": [all_leaves], "gains": [grower.gains]})
 
 
 def _classify_cells(batches: Iterator[pa.RecordBatch], classes: list[dict]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        entries = _entry_matrix(batch["cell"])
-        scores = np.zeros((len(classes), batch.num_rows))
+        cells = CellBatch.of(batch["cell"])
+        scores = np.zeros((len(classes), cells.size))
         for score, trees in zip(scores, classes, strict=True):
             for tests, leaves in zip(np.array(trees["tests"]), np.array(trees["leaves"]), strict=True):
-                node = np.zeros(batch.num_rows, int)
+                node = np.zeros(cells.size, int)
                 for _ in range(len(tests).bit_length()):
-                    node = 2 * node + 1 + _passes(entries, tests[node])
+                    node = 2 * node + 1 + cells.passing(tests[node])
                 score += leaves[node - len(tests)]
         yield batch.append_column("prediction", pa.array(scores.argmax(axis=0).astype(float)))
 
@@ -154,16 +138,17 @@ class CellTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = dataset.withColumn("cell", cell_of_vector(F.col("features")))
         classify = partial(_classify_cells, classes=self.getOrDefault(self.classes))
-        verdicts = rows.select("cell").distinct().mapInArrow(classify, "cell array<bigint>, prediction double")
+        cells = rows.select("cell").distinct().repartition(dataset.sparkSession.sparkContext.defaultParallelism, "cell")
+        verdicts = cells.mapInArrow(classify, "cell array<bigint>, prediction double")
         return rows.join(stage(verdicts), "cell").drop("cell")
 
 
-def _fit_in_tasks(counts: DataFrame, n_slots: int, settings: ClassBoostingSettings) -> CellTreesModel:
-    everyone = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    per_class = counts.select("cell", everyone.alias("everyone"), F.posexplode("counts").alias("label", "members"))
+def _fit_in_tasks(counts: DataFrame, n_classes: int, n_slots: int, settings: ClassBoostingSettings) -> CellTreesModel:
+    everyone = sum(F.col("counts")[code] for code in range(n_classes))
+    per_class = counts.select("*", F.posexplode("counts").alias("label", "members"))
     fitted = (
-        per_class.withColumn("others", F.col("everyone") - F.col("members"))
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism * 2, "label")
+        per_class.withColumns({"others": everyone - F.col("members"), "cell_hash": F.xxhash64("cell")})
+        .repartitionById(n_classes, "label")
         .groupBy("label")
         .applyInArrow(
             lambda cells: _boost_class(cells, n_slots, settings),
@@ -175,15 +160,11 @@ def _fit_in_tasks(counts: DataFrame, n_slots: int, settings: ClassBoostingSettin
     return model
 
 
-def _fit_across_cluster(counts: DataFrame, n_cells: int, n_classes: int, n_slots: int, settings: ClassBoostingSettings):
-    def unpack(entry: Column) -> Column:
-        sign = 1 - 2 * F.shiftright(entry, _SIZE_BITS).bitwiseAND(1)
-        return F.struct(F.shiftright(entry, _SIZE_BITS + 1), sign * entry.bitwiseAND(_SIZE_MASK) / GRID_STEPS)
-
+def _fit_across_cluster(
+    counts: DataFrame, n_classes: int, n_slots: int, settings: ClassBoostingSettings
+) -> OneVsRestModel:
     weighted = counts.select("cell", F.posexplode("counts").alias("label", "weight")).where(F.col("weight") > 0)
-    dealt = for_training(weighted, n_cells, ["cell", "label"])
-    sparse = dealt.withColumn("x", F.map_from_entries(F.transform("cell", unpack)))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_slots - 1)), lambda slot: F.coalesce(F.col("x")[slot], F.lit(0.0)))
+    rows = for_training(weighted, weighted.count(), ["cell", "label"])
     booster = GBTClassifier(
         maxIter=settings.trees,
         stepSize=settings.learning_rate,
@@ -192,8 +173,8 @@ def _fit_across_cluster(counts: DataFrame, n_cells: int, n_classes: int, n_slots
         featureSubsetStrategy=str(float(settings.input_share)),
         seed=settings.seed,
     )
-    rows = sparse.select(F.col("label").cast("double"), "weight", array_to_vector(dense).alias("features"))
-    return OneVsRest(classifier=booster, weightCol="weight", parallelism=n_classes).fit(rows)
+    one_versus_rest = OneVsRest(classifier=booster, weightCol="weight", parallelism=n_classes)
+    return one_versus_rest.fit(rows.withColumn("features", vector_of_cell(F.col("cell"), n_slots)))
 
 
 def fit_cell_boosting(
@@ -202,11 +183,10 @@ def fit_cell_boosting(
     """Fit to rows with a `cell` and an integer `label`; return the model and each slot's share of the gain."""
     per_class = F.array(*[F.count_if(F.col("label") == code) for code in range(n_classes)])
     counts = stage(rows.groupBy("cell").agg(per_class.alias("counts")))
-    n_cells = counts.count()
-    if n_cells <= _CELLS_PER_TASK_ROW * task_rows(rows.sparkSession):
-        model = _fit_in_tasks(counts, n_slots, settings)
+    if counts.count() <= _CELLS_PER_TASK_ROW * task_rows(rows.sparkSession):
+        model = _fit_in_tasks(counts, n_classes, n_slots, settings)
         gains = model.gains()
     else:
-        model = _fit_across_cluster(counts, n_cells, n_classes, n_slots, settings)
+        model = _fit_across_cluster(counts, n_classes, n_slots, settings)
         gains = np.sum([booster.featureImportances.toArray() for booster in model.models], axis=0)
     return model, gains / (gains.sum() or 1.0)

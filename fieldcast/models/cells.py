@@ -1,0 +1,81 @@
+"""Grid cells: input vectors rounded to a fine grid and packed so that Spark can group by them.
+
+A cell is an array with one entry per non-zero slot. An entry packs the slot, the sign and the size in
+grid steps into one number. The same number stands for a test that a tree can make: "this slot is at
+least that far from zero, on that side".
+"""
+
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+GRID_STEPS = 8
+NO_TEST = -1
+
+_SIZE_BITS = 24
+_SIZE_MASK = (1 << _SIZE_BITS) - 1
+
+
+def cell_of(slots: Column, values: Column) -> Column:
+    """The cell of a sparse vector."""
+
+    def pack(slot: Column, value: Column) -> Column:
+        size = F.least(F.rint(F.abs(value) * GRID_STEPS), F.lit(_SIZE_MASK)).cast("bigint")
+        side = 2 * slot.cast("bigint") + (value < 0).cast("int")
+        return F.when(size > 0, F.shiftleft(side, _SIZE_BITS) + size)
+
+    return F.array_compact(F.zip_with(slots, values, pack))
+
+
+def cell_of_vector(vector: Column) -> Column:
+    """The cell of an MLlib vector, sparse or dense."""
+    parts = F.unwrap_udt(vector)
+    every_slot = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
+    return cell_of(F.coalesce(parts["indices"], every_slot), parts["values"])
+
+
+def vector_of_cell(cell: Column, n_slots: int) -> Column:
+    """The MLlib vector at the centre of a cell."""
+
+    def unpack(entry: Column) -> Column:
+        sign = 1 - 2 * F.shiftright(entry, _SIZE_BITS).bitwiseAND(1)
+        return F.struct(F.shiftright(entry, _SIZE_BITS + 1), sign * entry.bitwiseAND(_SIZE_MASK) / GRID_STEPS)
+
+    values = F.map_from_entries(F.transform(cell, unpack))
+    every_slot = F.sequence(F.lit(0), F.lit(n_slots - 1))
+    return array_to_vector(F.transform(every_slot, lambda slot: F.coalesce(values[slot], F.lit(0.0))))
+
+
+def slot_of(tests: np.ndarray) -> np.ndarray:
+    """The slot that each test looks at."""
+    return tests >> (_SIZE_BITS + 1)
+
+
+def last_passing_entry(tests: np.ndarray) -> np.ndarray:
+    """An entry passes a test if it lies between the test and this."""
+    return tests | _SIZE_MASK
+
+
+@dataclass(frozen=True)
+class CellBatch:
+    """Cells inside a task: all their entries in one array, and for each entry the cell that owns it."""
+
+    entries: np.ndarray
+    owners: np.ndarray
+    size: int
+
+    @classmethod
+    def of(cls, cells: pa.ListArray) -> Self:
+        """From an Arrow column of cells."""
+        return cls(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy(), len(cells))
+
+    def passing(self, tests: np.ndarray) -> np.ndarray:
+        """1 for each cell that passes its own test, 0 for the others."""
+        asked = tests[self.owners]
+        passed = (self.entries >= asked) & (self.entries <= last_passing_entry(asked))
+        return np.bincount(self.owners[passed], minlength=self.size)

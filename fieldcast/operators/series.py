@@ -1,7 +1,8 @@
 """Window calculations over ordered series, any of which may be far too long for one task.
 
 A plain `Window.partitionBy(key)` sends each series to a single task. `Series` does that for series
-of ordinary length, and cuts the others into consecutive segments that are processed in parallel:
+of ordinary length. The others are sorted across the cluster, numbered, and cut into equal segments
+that are processed in parallel:
 
 * bounded frames (lags, rolling statistics) see copies of the rows next to their segment;
 * running and whole-series aggregates combine one summary row per segment.
@@ -12,50 +13,97 @@ Both give exactly the values of the uncut window.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fieldcast.operators.ranking import top_per_group
+from fieldcast.operators.small import literal_table
 from fieldcast.session import task_rows
 from fieldcast.sources.storage import stage
 
-SEGMENT = "_segment"
-IS_COPY = "_is_copy"
-
-# Bounds both the series that are cut and their segments, and so every table broadcast here.
+# Bounds both the series that are cut and their segments, and so every table collected or broadcast here.
 # Beyond it segments grow, and a series left uncut holds under 1 / MAX_SEGMENTS of all rows.
 MAX_SEGMENTS = 100_000
 
-type Aggregate = Callable[[Column], Column]
+# A long row's number among all long rows, from 0, its number in its series, from 1, and its segment.
+_INDEX, _POSITION, _SEGMENT = "_index", "_position", "_segment"
+
+type Step = Callable[[DataFrame], DataFrame]
+type WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 def segment_count(n_rows: int, limit: int) -> int:
-    """How many segments to aim for; half-full ones leave room for uneven boundaries."""
+    """Into how many parts to cut `n_rows`; half-full ones leave room for uneven boundaries."""
     return min(max(math.ceil(2 * n_rows / limit), 1), MAX_SEGMENTS)
 
 
+@dataclass(frozen=True)
+class _Segments:
+    """The stored rows of the long series, numbered without gaps, and their division into equal segments."""
+
+    stored: DataFrame
+    keys: DataFrame
+    count: int
+    length: int
+
+    @classmethod
+    def of(cls, ranges: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Number rows whose partitions are consecutive ranges of `keys` and `order`.
+
+        Writing them down first fixes the partitions, which a recomputation might draw differently.
+        """
+        spark, piece_key = ranges.sparkSession, ["_range", *keys]
+        marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        marked = stage(ranges.sortWithinPartitions(*keys, *order).withColumns(marks))
+        summary = marked.groupBy(piece_key).agg(F.min("_serial").alias("_first"), F.count("*").alias("_rows"))
+        n_rows, series_starts, shifts = 0, {}, []
+        for piece in sorted(summary.collect(), key=lambda piece: piece["_first"]):
+            series_start = series_starts.setdefault(tuple(piece[name] for name in keys), n_rows)
+            shift = n_rows - piece["_first"]
+            shifts.append([*(piece[name] for name in piece_key), shift, shift - series_start + 1])
+            n_rows += piece["_rows"]
+        schema = f"{summary.select(piece_key).schema.toDDL()}, {_INDEX} bigint, {_POSITION} bigint"
+        shift_table = literal_table(spark, shifts, schema)
+        numbers = {name: F.col("_serial") + F.col(name) for name in (_INDEX, _POSITION)}
+        stored = marked.join(F.broadcast(shift_table), piece_key).withColumns(numbers).drop(*marks)
+        count = segment_count(n_rows, task_rows(spark))
+        return cls(stored, shift_table.select(*keys), count, n_rows // count + 1)
+
+    def holding(self, offset: int = 0) -> Column:
+        """The segment of the row `offset` places from this one, or the nearest that exists."""
+        segment = F.call_function("div", F.greatest(F.col(_INDEX) + offset, F.lit(0)), F.lit(self.length))
+        return F.least(segment, F.lit(self.count - 1)).cast("int")
+
+    def distribute(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        """One partition per segment, holding its rows and those `before` and `after` it.
+
+        Partitions are assigned outright: adaptive execution would merge well-compressed segments again.
+        """
+        first, last = self.holding(-after), self.holding(before)
+        readers = F.explode(F.sequence(first, last)) if before or after else first
+        return rows.withColumn(_SEGMENT, readers).repartitionById(self.count, _SEGMENT)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by non-null `keys` and sorted by `order`, which must be unique within a group.
 
-    `short` holds the series that fit one task. `long` holds the others, with a number below `segments`
-    that never falls along `order`; once `placed`, each segment is a partition. Either may be absent.
+    `short` holds the series that fit one task and `long` any others. Running and whole-series
+    aggregates are summarised from the stored long rows, so their arguments may only use the columns
+    that the series was made with.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    short: DataFrame | None
+    short: DataFrame
     long: DataFrame | None = None
-    segments: int = 0
-    long_keys: DataFrame | None = None
-    placed: bool = False
+    segments: _Segments | None = None
+    has_gaps: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Count the series of `rows` now, and cut the long ones by ranges of `order`."""
+        """Count the series of `rows` now, and sort and store the long ones."""
         spark, keys = rows.sparkSession, list(keys)
         limit = task_rows(spark)
         sizes = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
@@ -63,23 +111,17 @@ class Series:
         if not longest.num_rows:
             return cls(keys, order, rows)
         long_keys = F.broadcast(spark.createDataFrame(longest, sizes.schema).select(keys))
-        segments = segment_count(sum(longest["_rows"].to_pylist()), limit)
-        ranges = rows.join(long_keys, keys, "left_semi").repartitionByRange(segments, *keys, *order)
-        # Range boundaries come from a sample, so they are written down before anything relies on them.
-        long = stage(ranges.withColumn(SEGMENT, F.spark_partition_id()))
-        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), long, segments, long_keys)
-
-    @classmethod
-    def of_shuffled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int) -> Self:
-        """For a few series ordered first by a uniform draw from [0, 1), whose equal slices are equal segments."""
-        long = rows.withColumn(SEGMENT, (F.col(order[0]) * segments).cast("int"))
-        return cls(keys, order, None, long, segments, rows.select(*keys).distinct())
+        partitions = segment_count(sum(longest["_rows"].to_pylist()), limit)
+        ranges = rows.join(long_keys, keys, "left_semi").repartitionByRange(partitions, *keys, *order)
+        segments = _Segments.of(ranges, keys, order)
+        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), segments.stored, segments)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one table."""
-        parts = [part.drop(SEGMENT) for part in (self.short, self.long) if part is not None]
-        return reduce(DataFrame.unionByName, parts)
+        if self.long is None:
+            return self.short
+        return self.short.unionByName(self.long.drop(_INDEX, _POSITION, _SEGMENT))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns computed from each row alone."""
@@ -87,43 +129,50 @@ class Series:
 
     def where(self, condition: Column) -> Self:
         """Keep matching rows; later windows see only those."""
-        return self._each(lambda rows: rows.where(condition))
+        return replace(self._each(lambda rows: rows.where(condition)), has_gaps=True)
 
     def drop(self, *names: str) -> Self:
         """Remove columns."""
         return self._each(lambda rows: rows.drop(*names))
 
+    def keep(self, *names: str) -> Self:
+        """Remove all columns but the keys, the order and those named."""
+        return self.drop(*set(self.short.columns).difference(self.keys, self.order, names))
+
     def with_lookup(self, lookup: DataFrame, how: str) -> Self:
         """Join a table with one row per key. The long series get their few rows of it by broadcast."""
         keys = list(self.keys)
         return self._each(
             lambda rows: rows.join(lookup, keys, how),
-            lambda rows: rows.join(F.broadcast(lookup.join(self.long_keys, keys, "left_semi")), keys, how),
+            lambda rows: rows.join(F.broadcast(stage(lookup.join(self.segments.keys, keys, "left_semi"))), keys, how),
         )
 
-    def settle(self, columns: Sequence[str]) -> Self:
-        """Keep only `columns` and compute the long series now, since each later step reads them twice."""
-        kept = list(dict.fromkeys([*self.keys, *self.order, *columns]))
-        settled = self._each(lambda rows: rows.select(kept), lambda rows: stage(rows.select(*kept, SEGMENT)))
-        return replace(settled, placed=False)
-
-    def with_frames(
-        self,
-        compute: Callable[[DataFrame, WindowSpec], DataFrame],
-        before: int = 0,
-        after: int = 0,
-        reads: Sequence[str] | None = None,
-    ) -> Self:
-        """Let `compute` add window columns that look at most `before` rows back and `after` rows ahead.
+    def with_frames(self, compute: WindowStep, before: int = 0, after: int = 0) -> Self:
+        """Let `compute` add window columns that look at most `before` rows back and `after` rows ahead."""
+        padded = self._padded(compute, before, after)
+        return padded._each(lambda rows: rows, lambda rows: rows.where(F.col(_SEGMENT) == padded.segments.holding()))
+
+    def in_sequence(self, before: int, flag: str) -> DataFrame:
+        """Lay the rows out for `mapInArrow`: each one marked `flag` directly follows its `before` predecessors.
 
-        Naming the columns it `reads` from other rows spares copying the rest between segments.
+        Every row with that many predecessors is marked exactly once; unmarked rows are only context.
         """
 
-        def over_segments(rows: DataFrame) -> DataFrame:
-            computed = compute(self._with_copies(rows, before, after, reads), self._window(SEGMENT))
-            return computed.where(~F.col(IS_COPY)).drop(IS_COPY)
+        def mark(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn(flag, F.row_number().over(window) > before)
+
+        marked = self._padded(mark, before, 0)
+        return marked._each(
+            lambda rows: rows.sortWithinPartitions(*self.keys, *self.order),
+            lambda rows: rows.sortWithinPartitions(*self.keys, _SEGMENT, *self.order),
+        ).rows
 
-        return replace(self._each(lambda rows: compute(rows, self._window()), over_segments), placed=True)
+    def with_position(self, name: str) -> Self:
+        """Number the rows of each series from 1."""
+        return self._without_gaps()._each(
+            lambda rows: rows.withColumn(name, F.row_number().over(self._window()).cast("bigint")),
+            lambda rows: rows.withColumn(name, F.col(_POSITION)),
+        )
 
     def with_running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of the non-null `value` from the start of the series to each row."""
@@ -133,91 +182,62 @@ class Series:
         """Add the greatest `value` from the start of the series to each row."""
         return self._with_running(name, value, F.max, F.greatest)
 
-    def with_position(self, name: str) -> Self:
-        """Number the rows of each series from 1."""
-        return self.with_running_sum(name, F.lit(1))
-
     def with_run_length(self, name: str, condition: Column) -> Self:
         """Add each row's place in its unbroken run of rows meeting the non-null `condition`, else 0."""
-        position = F.col("_position")
-        marked = self.with_position("_position").with_running_max("_break", F.when(~condition, position))
-        return marked.with_columns({name: position - F.coalesce("_break", F.lit(0))}).drop("_position", "_break")
+        marked = self.with_position(_POSITION).with_running_max("_break", F.when(~condition, F.col(_POSITION)))
+        counted = marked.with_columns({name: F.col(_POSITION) - F.coalesce("_break", F.lit(0))})
+        return counted._each(lambda rows: rows.drop("_break", _POSITION), lambda rows: rows.drop("_break"))
 
     def with_totals(self, **totals: Column) -> Self:
         """Add aggregates over the whole series, such as `n=F.count("*")`, to each of its rows."""
-        keys = list(self.keys)
+        series, keys = self._without_gaps(), list(self.keys)
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         def joined(rows: DataFrame) -> DataFrame:
-            summary = rows.groupBy(keys).agg(*[total.alias(name) for name, total in totals.items()])
+            summary = series.segments.stored.groupBy(keys).agg(*[total.alias(name) for name, total in totals.items()])
             return rows.join(F.broadcast(summary), keys)
 
-        return self._each(lambda rows: rows.withColumns({name: t.over(whole) for name, t in totals.items()}), joined)
-
-    def in_sequence(self, before: int, flag: str) -> DataFrame:
-        """Lay the rows out for `mapInArrow`: each one marked `flag` directly follows its `before` predecessors.
-
-        Every row with that many predecessors is marked exactly once; unmarked rows are only context.
-        """
-
-        def marked(rows: DataFrame, *within: str) -> DataFrame:
-            flagged = rows.withColumn(flag, F.row_number().over(self._window(*within)) > before)
-            return flagged.sortWithinPartitions(*self.keys, *within, *self.order)
+        return series._each(lambda rows: rows.withColumns({name: t.over(whole) for name, t in totals.items()}), joined)
 
-        return self._each(marked, lambda rows: marked(self._with_copies(rows, before, 0), SEGMENT).drop(IS_COPY)).rows
-
-    def _each(
-        self, on_short: Callable[[DataFrame], DataFrame], on_long: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Self:
-        return replace(
-            self,
-            short=None if self.short is None else on_short(self.short),
-            long=None if self.long is None else (on_long or on_short)(self.long),
-        )
+    def _each(self, on_short: Step, on_long: Step | None = None) -> Self:
+        long = None if self.long is None else (on_long or on_short)(self.long)
+        return replace(self, short=on_short(self.short), long=long)
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
+    def _by_segment(self, rows: DataFrame) -> DataFrame:
+        return rows if _SEGMENT in rows.columns else self.segments.distribute(rows)
+
+    def _without_gaps(self) -> Self:
+        """Number and store the long rows anew if a filter has thinned them out."""
+        if self.long is None or not self.has_gaps:
+            return self
+        ranges = self._by_segment(self.long).drop(_INDEX, _POSITION, _SEGMENT)
+        segments = _Segments.of(ranges, self.keys, self.order)
+        return replace(self, long=segments.stored, segments=segments, has_gaps=False)
+
+    def _padded(self, compute: WindowStep, before: int, after: int) -> Self:
+        series = self._without_gaps()
+        return series._each(
+            lambda rows: compute(rows, self._window()),
+            lambda rows: compute(series.segments.distribute(rows, before, after), self._window(_SEGMENT)),
+        )
+
     def _with_running(
-        self, name: str, value: Column, aggregate: Aggregate, combine: Callable[[Column, Column], Column]
+        self, name: str, value: Column, aggregate: Callable[..., Column], combine: Callable[..., Column]
     ) -> Self:
+        series, segment_key = self._without_gaps(), [*self.keys, _SEGMENT]
+
         def so_far(*within: str) -> Column:
             return aggregate(value).over(self._window(*within).rowsBetween(Window.unboundedPreceding, 0))
 
         def over_segments(rows: DataFrame) -> DataFrame:
-            segment_key = [*self.keys, SEGMENT]
-            earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-            summaries = rows.groupBy(segment_key).agg(aggregate(value).alias("_own"))
+            by_segment = series.segments.stored.groupBy(*self.keys, series.segments.holding().alias(_SEGMENT))
+            summaries = by_segment.agg(aggregate(value).alias("_own"))
+            earlier = Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
             carried = summaries.select(*segment_key, aggregate(F.col("_own")).over(earlier).alias("_earlier"))
-            joined = (rows if self.placed else self._place(rows)).join(F.broadcast(carried), segment_key)
-            return joined.withColumn(name, combine(so_far(SEGMENT), F.col("_earlier"))).drop("_earlier")
+            joined = series._by_segment(rows).join(F.broadcast(carried), segment_key)
+            return joined.withColumn(name, combine(so_far(_SEGMENT), F.col("_earlier"))).drop("_earlier")
 
-        return replace(self._each(lambda rows: rows.withColumn(name, so_far()), over_segments), placed=True)
-
-    def _place(self, rows: DataFrame) -> DataFrame:
-        """Left to itself, adaptive execution would merge well-compressed segments back into one task."""
-        return rows.repartitionById(self.segments, SEGMENT)
-
-    def _with_copies(self, rows: DataFrame, before: int, after: int, reads: Sequence[str] | None = None) -> DataFrame:
-        source = rows if reads is None else rows.select(*self.keys, *self.order, SEGMENT, *reads)
-        padded = rows.withColumn(IS_COPY, F.lit(False))
-        for count, direction in ((before, 1), (after, -1)):
-            if count:
-                copies = self._edge_copies(source, count, direction).withColumn(IS_COPY, F.lit(True))
-                padded = padded.unionByName(copies, allowMissingColumns=True)
-        return self._place(padded)
-
-    def _edge_copies(self, rows: DataFrame, count: int, direction: int) -> DataFrame:
-        """Copy the `count` rows at each segment's edge to the later (1) or earlier (-1) segments that see them.
-
-        Filters can leave a segment with fewer than `count` rows, so a row may have to travel past
-        its neighbour: as far as the segment of the edge row `count` places further on.
-        """
-        onward, backward = (F.asc, F.desc) if direction > 0 else (F.desc, F.asc)
-        edges = top_per_group(rows, [*self.keys, SEGMENT], [backward(name) for name in self.order], count)
-        along = Window.partitionBy(*self.keys).orderBy(*[onward(name) for name in self.order])
-        final_segment = F.last(SEGMENT).over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        reaching = edges.withColumn("_reach", F.coalesce(F.lead(SEGMENT, count).over(along), final_segment))
-        receivers = F.sequence(F.col(SEGMENT) + direction, F.col("_reach"))
-        travelling = reaching.where(F.col("_reach") != F.col(SEGMENT))
-        return travelling.withColumn(SEGMENT, F.explode(receivers)).drop("_reach")
+        return series._each(lambda rows: rows.withColumn(name, so_far()), over_segments)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numeric import uniform_draw
@@ -44,8 +44,8 @@ def earliest_share(rows: DataFrame, time: str, tiebreak: str, share: Fraction =
         remaining -= size
     else:
         return F.lit(True)
-    that_day = Series.of(dated.where(F.col("_day") == day), ["_day"], [time, tiebreak]).with_position("_position")
-    first_out = that_day.rows.where(F.col("_position") == remaining + 1)
+    that_day = Series.of(dated.where(F.col("_day") == day), ["_day"], [time, tiebreak]).with_position("_place")
+    first_out = that_day.rows.where(F.col("_place") == remaining + 1)
     cut_time, cut_tiebreak = first_out.select(F.col(time).cast("string"), tiebreak).first()
     cut = F.lit(cut_time).cast(rows.schema[time].dataType)
     return (F.col(time) < cut) | ((F.col(time) == cut) & (F.col(tiebreak) < cut_tiebreak))
@@ -95,11 +95,19 @@ def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
 def shuffle_classes(
     rows: DataFrame, label: str, key: Sequence[str], sizes: Mapping[str, int], draw: Column
 ) -> DataFrame:
-    """Number the rows of each class from 1, in column `place`, by rising uniform `draw`."""
+    """Number the rows of each class from 1, in column `place`, by rising uniform `draw`.
+
+    Equal slices of a uniform draw hold equally many rows, so each slice is ranked in a task of its own
+    and shifted by the rows in the slices before it. There are `MAX_SEGMENTS` such shifts at most.
+    """
     wanted = segment_count(sum(sizes.values()), task_rows(rows.sparkSession))
-    segments = min(wanted, MAX_SEGMENTS // max(len(sizes), 1))
-    series = Series.of_shuffled(rows.withColumn("_draw", draw), [label], ["_draw", *key], segments)
-    return series.with_position("place").rows.drop("_draw")
+    slices = min(wanted, MAX_SEGMENTS // max(len(sizes), 1))
+    sliced = rows.withColumn("_slice", (draw * slices).cast("int"))
+    so_far = F.sum("count").over(Window.partitionBy(label).orderBy("_slice"))
+    shifts = sliced.groupBy(label, "_slice").count().select(label, "_slice", (so_far - F.col("count")).alias("_shift"))
+    in_slice = F.row_number().over(Window.partitionBy(label, "_slice").orderBy(draw, *key))
+    shifted = sliced.join(F.broadcast(shifts), [label, "_slice"]).repartitionById(slices, "_slice")
+    return shifted.select(*rows.columns, (F.col("_shift") + in_slice).alias("place"))
 
 
 def stratified_split(

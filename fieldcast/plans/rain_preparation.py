@@ -9,6 +9,7 @@ from fieldcast.operators.scaling import Scaler
 from fieldcast.operators.small import literal_table
 from fieldcast.operators.splits import TRAIN, of_split, split_each_series
 from fieldcast.sources.outputs import new_run
+from fieldcast.sources.storage import staging_scope
 from fieldcast.sources.tables import MEASURES, read_weather
 from fieldcast.weather.features import FEATURES, IDENTITY, MODEL_INPUTS
 from fieldcast.weather.training import (
@@ -42,7 +43,7 @@ def rain_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's modelling rows divided in time order into training, validation and test."""
-    series = labelled_series(*read_weather(spark, data_dir), columns=[]).settle([])
+    series = labelled_series(*read_weather(spark, data_dir), columns=[])
     return split_each_series(series, validation=True).rows.select(*IDENTITY, "ordinal", "split")
 
 
@@ -51,6 +52,7 @@ def rain_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_summary(training_set(*read_weather(spark, data_dir)))
 
 
+@staging_scope()
 def rain_scaler_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the mean and scale of every model input and of the target."""
     train = of_split(training_set(*read_weather(spark, data_dir)), TRAIN)
@@ -77,6 +79,7 @@ def rain_lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select(*IDENTITY, "split", "lookback", TARGET)
 
 
+@staging_scope()
 def rain_baseline_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank three untrained forecasts of the next reading's rain, and write the ranking as CSV."""
     training = training_set(*read_weather(spark, data_dir), ["prcp_rolling_mean_7d"])

@@ -14,6 +14,7 @@ from fieldcast.operators.small import empty_table
 from fieldcast.operators.splits import TRAIN, of_split
 from fieldcast.sources.csv_files import parse_station_lines
 from fieldcast.sources.outputs import VersionedFolder, latest_run, new_run, output_folder
+from fieldcast.sources.storage import staging_scope
 from fieldcast.sources.tables import read_table, read_weather, stream_table
 from fieldcast.streaming.loads import CsvLoad
 from fieldcast.streaming.stations import StationMonitor, growing_conditions, rain_outlook
@@ -61,6 +62,7 @@ def stream_station_conditions(spark: SparkSession, data_dir: str, output_dir: st
     return monitor.table.read()
 
 
+@staging_scope()
 def stream_rain_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.operators.series import Series
 from fieldcast.sources.outputs import new_run
+from fieldcast.sources.storage import staging_scope
 from fieldcast.sources.tables import read_table, read_weather
 from fieldcast.weather.features import (
     CHANGE_FEATURES,
@@ -60,6 +61,7 @@ def station_season_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_indices(read_table(spark, data_dir, "weather_obs"))
 
 
+@staging_scope()
 def climate_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every reading with its zone, calendar parts, season and all 46 features."""
     features = feature_table(*read_weather(spark, data_dir))

@@ -12,7 +12,7 @@ from fieldcast.operators.distribution import box_statistics, stack_measures
 from fieldcast.operators.metrics import class_report, confusion_matrix
 from fieldcast.operators.profile import column_report, crosstab, value_counts
 from fieldcast.sources.outputs import new_run
-from fieldcast.sources.storage import stage
+from fieldcast.sources.storage import stage, staging_scope
 from fieldcast.sources.tables import read_table
 
 
@@ -41,6 +41,7 @@ def area_yield_correlation(spark: SparkSession, data_dir: str, output_dir: str |
     return pairs.agg(F.count("*").alias("n_pairs"), strength.alias("correlation"))
 
 
+@staging_scope()
 def yield_modelling_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table that the classifiers learn from, and report what was dropped and what is still missing."""
     wide = stage(_wide(spark, data_dir))

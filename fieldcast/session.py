@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -49,5 +50,5 @@ def task_rows(spark: SparkSession) -> int:
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so one's idle gaps are filled by the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

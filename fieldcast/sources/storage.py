@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _FEW_DOUBLES = 16
 
-_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_staging_cleanup: ContextVar[ExitStack | None] = ContextVar("staging_cleanup", default=None)
 
 
 class MissingInputError(FileNotFoundError):
@@ -78,22 +78,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a uniquely named folder in the shared folder, for as long as the application or `scratch_scope` lasts."""
+    """Make a uniquely named folder in the shared folder; it is removed when the application ends."""
     folder = f"{shared_folder(spark)}/fieldcast-{purpose}-{uuid.uuid4().hex}"
     file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
-    if (cleanup := _scratch_cleanup.get()) is None:
-        file_system.deleteOnExit(hadoop_path)
-    else:
-        cleanup.callback(file_system.delete, hadoop_path, True)
+    file_system.deleteOnExit(hadoop_path)
     return folder
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes inside the block when the block ends."""
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged inside the block, or decorated function, as soon as it ends."""
     with ExitStack() as cleanup:
-        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        cleanup.callback(_staging_cleanup.reset, _staging_cleanup.set(cleanup))
         yield
 
 
@@ -131,4 +128,9 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, lets each reader prune columns, and tells
     the optimiser its true size, which decides whether a join may broadcast it.
     """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
+    folder = scratch_folder(rows.sparkSession, "stage")
+    if (cleanup := _staging_cleanup.get()) is not None:
+        file_system, own_path = _locate(rows.sparkSession, folder)
+        cleanup.callback(file_system.cancelDeleteOnExit, own_path)
+        cleanup.callback(file_system.delete, own_path, True)
+    return write_and_read(rows, f"{folder}/rows")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldcast.sources.storage import scratch_scope
+from fieldcast.sources.storage import staging_scope
 
 
 def start_stream(
@@ -23,7 +23,7 @@ def start_stream(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        with scratch_scope():
+        with staging_scope():
             store_batch(batch, f"batch-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

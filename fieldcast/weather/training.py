@@ -15,7 +15,6 @@ from fieldcast.sources.storage import stage
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.features import (
     CHANGE_FEATURES,
-    IDENTITY,
     LAG_FEATURES,
     LAG_STEPS,
     MODEL_INPUTS,
@@ -56,12 +55,12 @@ def with_targets(series: Series) -> Series:
     def targets(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({name: F.lead("prcp", horizon).over(window) for horizon, name in TARGETS.items()})
 
-    return series.with_frames(targets, after=max(HORIZONS), reads=["prcp"]).where(all_present(TARGETS.values()))
+    return series.with_frames(targets, after=max(HORIZONS)).where(all_present(TARGETS.values()))
 
 
 def labelled_series(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> Series:
     """Complete readings with `columns` and targets. A target is the rain of a later complete reading."""
-    return with_targets(complete_series(readings, zone_lists).settle([*IDENTITY, "prcp", *columns]))
+    return with_targets(complete_series(readings, zone_lists).keep("prcp", *columns))
 
 
 def with_pooled_split(labelled: DataFrame) -> DataFrame:

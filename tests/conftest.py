@@ -10,10 +10,15 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any accidental conversion of the zoneless timestamps.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the JVM's slower, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        # A zone with daylight saving shows up any accidental conversion of the zoneless timestamps.
         "spark.sql.session.timeZone": "America/Santiago",
     }
     session = build_session("fieldcast tests", "local[*]", settings)

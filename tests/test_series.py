@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldcast.operators.rolling import Rolling, with_rolling
 from fieldcast.operators.series import Series
 from fieldcast.operators.small import literal_table
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +59,13 @@ def test_windows_equal_those_of_the_uncut_series(rows, task_limit, limit):
     pd.testing.assert_frame_equal(actual[expected.columns], expected, check_dtype=False)
 
 
-def test_no_task_gets_more_of_a_long_series_than_the_limit(rows, task_limit):
+def test_no_window_task_gets_more_of_a_long_series_than_the_limit(rows, task_limit):
     task_limit(100)
-    numbered = Series.of(rows, ["key"], ["time", "id"]).with_position("position").rows
-    tasks = numbered.withColumn("task", F.spark_partition_id()).toPandas()
-    assert tasks.groupby(["task", "key"]).size().max() <= 100
+    series = Series.of(rows, ["key"], ["time", "id"])
+    assert "Window" not in physical_plan(series.with_position("position").long)
+    for windowed in (series.with_running_max("peak", F.col("x")), series.with_frames(neighbours, before=9, after=4)):
+        tasks = windowed.rows.withColumn("task", F.spark_partition_id()).toPandas()
+        assert tasks.groupby(["task", "key"]).size().max() <= 100
 
 
 def test_marked_rows_directly_follow_their_predecessors(rows, task_limit):

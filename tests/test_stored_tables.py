@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldcast.crops.revisions import CropStatistics
 from fieldcast.operators.small import literal_table
 from fieldcast.plans import updates, weather_profile
+from fieldcast.session import concurrently
 from fieldcast.sources import storage
 from fieldcast.sources.outputs import COMPACTION_INTERVAL, StoredTable, latest_run, new_run
 from fieldcast.weather.history import StationHistory
@@ -55,12 +56,16 @@ def test_only_a_finished_run_replaces_the_last_one(spark, tmp_path):
     assert latest_run(spark, tmp_path) == second
 
 
-def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
-    outside = storage.scratch_folder(spark, "test")
-    with storage.scratch_scope():
-        inside = storage.scratch_folder(spark, "test")
-        assert inside.startswith(storage.shared_folder(spark)) and storage.exists(spark, inside)
-    assert storage.exists(spark, outside) and not storage.exists(spark, inside)
+def test_staged_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
+    def staged_file() -> str:
+        return storage.stage(pairs(spark, ("a", 1))).inputFiles()[0]
+
+    outside = staged_file()
+    with storage.staging_scope():
+        inside = [staged_file(), *concurrently(spark, [staged_file])]
+        assert all(storage.exists(spark, file) for file in inside)
+    assert Path(storage.shared_folder(spark)).name in Path(outside).parts
+    assert storage.exists(spark, outside) and not any(storage.exists(spark, file) for file in inside)
 
 
 def test_the_sorted_export_is_in_order_across_its_files(spark, awkward_dir, tmp_path):
