@@ -108,7 +108,7 @@ def test_a_missing_folder_stops_the_load(spark, tmp_path, output_dir, load):
 
 
 def test_an_imported_export_keeps_file_order_and_feeds_the_queries(spark, folder, output_dir):
-    lines = [f"Lamu,2021-01-01,,{number},1,2,0.5,4,5" for number in range(500)]
+    lines = [f"Lamu,2021-01-01,,{number},1,2,0.5,nan,NULL" for number in range(500)]
     (folder / "weather.csv").write_text("\n".join(["location,time,snow,tavg,tmin,tmax,prcp,wspd,pres", *lines]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
