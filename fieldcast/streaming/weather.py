@@ -85,7 +85,9 @@ class WeatherAlerts:
         if not self.table.exists():
             return alerts
         alerts = stage(alerts)
-        repeats = self.table.read().join(alerts, ALERT_KEY, "left_semi")
+        # Stored files that end before the batch's first day are skipped by their statistics.
+        first_day = alerts.agg(F.min("obs_date")).first()[0]
+        repeats = self.table.read().where(F.col("obs_date") >= first_day).join(alerts, ALERT_KEY, "left_semi")
         return alerts.join(repeats, ALERT_KEY, "left_anti")
 
 

@@ -63,15 +63,13 @@ def labelled_series(readings: DataFrame, zone_lists: DataFrame, columns: Sequenc
     return with_targets(complete_series(readings, zone_lists).keep("prcp", *columns))
 
 
-def with_pooled_split(labelled: DataFrame) -> DataFrame:
-    """Add `split`: the earliest 80% of all stations' rows train, so none learns from another's future."""
-    rows = stage(labelled)
-    return rows.withColumn("split", F.when(earliest_share(rows, *READING_ORDER), TRAIN).otherwise(TEST))
-
-
 def training_set(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """The labelled readings of all stations, split at one point in time. Only `columns` are computed."""
-    return with_pooled_split(labelled_series(readings, zone_lists, columns).rows)
+    """The labelled readings with a `split`. Only `columns` are computed.
+
+    The earliest 80% of all stations' rows together train, so no station learns from another's future.
+    """
+    rows = stage(labelled_series(readings, zone_lists, columns).rows)
+    return rows.withColumn("split", F.when(earliest_share(rows, *READING_ORDER), TRAIN).otherwise(TEST))
 
 
 def busiest_station(rows: DataFrame) -> str | None:

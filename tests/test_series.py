@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fieldcast.operators.rolling import Rolling, with_rolling
 from fieldcast.operators.series import Series
 from fieldcast.operators.small import literal_table
-from tests.helpers import physical_plan
+from fieldcast.operators.splits import earliest_share, split_each_series
+from tests.helpers import day, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,17 @@ def test_rolling_statistics_equal_direct_ones_even_after_a_huge_value(spark):
                 assert row[name] is None
             else:
                 assert row[name] == pytest.approx(direct[statistic](frame), rel=1e-12, abs=1e-9)
+
+
+def test_a_chronological_split_is_exact_when_the_cut_falls_among_equal_times(spark, task_limit):
+    task_limit(20)
+    times = [day(0)] * 10 + [day(1.5)] * 90 + [day(2)] * 3
+    table = literal_table(spark, [(time, -n) for n, time in enumerate(times)], "time timestamp_ntz, id int")
+    early = table.where(earliest_share(table, "time", "id")).collect()
+    assert sorted(early) == sorted(table.collect())[:82]
+
+
+def test_a_gap_keeps_the_last_training_rows_out_of_both_splits(rows):
+    split = in_order(split_each_series(Series.of(rows, ["key"], ["time", "id"]), gap=3).rows)
+    assert list(split.split[split.key == "cool"]) == ["train"] * 13 + [None] * 3 + ["test"] * 4
+    assert list(split.split[split.key == "single"]) == ["test"]
