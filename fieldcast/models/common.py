@@ -21,6 +21,14 @@ def for_training(rows: DataFrame, n_rows: int, key: Sequence[str], fewest_rows:
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
+def readings_for_trees(readings: DataFrame, n_rows: int) -> DataFrame:
+    """`for_training`, with similar weather side by side.
+
+    Such readings end in the same nodes, whose histograms then stay in the CPU's cache.
+    """
+    return for_training(readings, n_rows, ["row_id"]).sortWithinPartitions("prcp", "pres", "row_id")
+
+
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved model with its preprocessing, or stop with a clear error if there is none."""
     return PipelineModel.load(storage.require(spark, path, "saved model"))
