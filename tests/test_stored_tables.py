@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +69,12 @@ def test_staged_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own
     assert storage.exists(spark, outside) and not any(storage.exists(spark, file) for file in inside)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
+
+
 def test_the_sorted_export_is_in_order_across_its_files(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
