@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numeric import total
@@ -14,6 +14,11 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a measured table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key whose size has been measured."""
@@ -27,8 +32,7 @@ class Lookup:
         """Store and measure the lookup. Its JSON form stands in for the uncompressed size."""
         stored = stage(table)
         size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(stored, key, size <= limit)
+        return cls(stored, key, size <= broadcast_bytes(table.sparkSession))
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join the lookup's columns to `rows`.
