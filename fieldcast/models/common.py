@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcast.sources import storage
 
 _MOST_PARTITION_ROWS = 1_000_000
+_SMALL_FIT_PARTITIONS = 8
 
 
 def for_training(rows: DataFrame, n_rows: int, key: Sequence[str], fewest_rows: int = 10_000) -> DataFrame:
     """Deal rows evenly by their unique `key`, so that a seeded fit does not depend on how they were stored.
 
     Every pass of an iterative learner pays per partition, so none gets fewer than about `fewest_rows`.
+    MLlib seeds its draws per partition, so their number follows from the rows alone, not from the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, n_rows // fewest_rows), math.ceil(n_rows / _MOST_PARTITION_ROWS), 1)
+    partitions = max(min(_SMALL_FIT_PARTITIONS, n_rows // fewest_rows), math.ceil(n_rows / _MOST_PARTITION_ROWS), 1)
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
