@@ -22,7 +22,10 @@ PREFERRED_SETTINGS = {
 def build_session(
     app_name: str = "fieldcast", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session for the library; `settings` adds to or overrides its defaults."""
+    """Start a session for the library; `settings` adds to or overrides its defaults.
+
+    `PREFERRED_SETTINGS`, which affect speed only, fill in what the cluster's configuration leaves unset.
+    """
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,15 +34,10 @@ def build_session(
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_preferred_settings(spark)
-    return spark
-
-
-def apply_preferred_settings(spark: SparkSession) -> None:
-    """Fill in those `PREFERRED_SETTINGS` that the session leaves unset. They affect speed only."""
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -3,6 +3,10 @@
 Both parsers return the typed columns, `file_name`, the `raw` text of rejected records and an `outcome`.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldcast.functions.parsing import any_unparsed, parse
 from fieldcast.sources import storage
-from fieldcast.sources.tables import CROP_FIELDS, MEASURES, READING_FIELDS
+from fieldcast.sources.tables import CROP_FIELDS, MEASURES, READING_FIELDS, file_stream
 
 LOADED, SKIPPED = "loaded", "skipped"
 FIELD_COUNT, BAD_TIME, BAD_NUMBER = "field_count", "bad_time", "bad_number"
@@ -22,9 +26,6 @@ BYTE_ORDER_MARK = "\ufeff"
 _MISCOUNTED = "_miscounted"
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
 
-# By default the file source ignores files a week older than the newest it has seen.
-_ANY_FILE_AGE = "36500d"
-
 
 def _text_schema(fields: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*StructType.fromDDL(fields).names, _MISCOUNTED)])
@@ -36,7 +37,7 @@ def _typed_columns(text: Column, fields: str) -> dict[str, Column]:
 
 def _folder_reader(spark: SparkSession, folder: str) -> DataStreamReader:
     storage.require(spark, folder, "folder of CSV files")
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return file_stream(spark).options(recursiveFileLookup=True)
 
 
 def _file_name() -> Column:
@@ -44,12 +45,25 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _is_first_line() -> Column:
+    """Spark's text source has no line numbers, but a task reads the lines of each block of a file in order."""
+
+    @F.arrow_udf("boolean")
+    def opens_block(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in blocks:
+            numbers = batch.to_numpy()
+            yield pa.array(np.append(numbers[0] != previous, numbers[1:] != numbers[:-1]))
+            previous = numbers[-1]
+
+    start = F.col("_metadata.file_block_start")
+    return opens_block.asNondeterministic()(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+
+
 def stream_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the station files under `folder`. A large file is split among tasks."""
-    line = F.col("value")
-    is_header = F.translate(line, f'{BYTE_ORDER_MARK}"', "") == STATION_HEADER
+    """The lines of the station files under `folder`, each file's first as its header. Tasks share a large file."""
     lines = _folder_reader(spark, folder).text(folder)
-    return lines.select(_file_name(), line.alias("line"), is_header.alias("is_header"))
+    return lines.select(_file_name(), F.col("value").alias("line"), _is_first_line().alias("is_header"))
 
 
 def parse_station_lines(lines: DataFrame) -> DataFrame:

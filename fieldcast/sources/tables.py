@@ -3,9 +3,9 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fieldcast.functions.numeric import nan_to_null
-from fieldcast.session import apply_preferred_settings
 from fieldcast.sources import storage
 
 MEASURES = ("tavg", "tmin", "tmax", "prcp", "wspd", "pres")
@@ -27,12 +27,20 @@ SCHEMAS = {
     "crop_revisions": f"revision_id bigint, released_on date, {CROP_FIELDS}",
     "crop_csv_files": "file_id bigint, file_name string, content string",
     "area_stations": "area_code bigint, location string",
+    "soil_moisture": "reading_id bigint, obs_date date, location string, topsoil double, root_zone double",
 }
 
+BATCH_BYTES_SETTING = "spark.fieldcast.batchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
 
-def _open_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    apply_preferred_settings(spark)
-    return storage.require(spark, f"{data_dir}/{name}.parquet", f"input table {name}")
+# By default the file source ignores files a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age, and works off a backlog in batches of bounded size."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
 
 
 def _without_nan(rows: DataFrame) -> DataFrame:
@@ -42,7 +50,12 @@ def _without_nan(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `data_dir/name.parquet`, a file or a folder, with NaN taken as missing."""
-    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(_open_table(spark, data_dir, name)))
+    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like `read_table`, for rows in the form of table `name` that lie at any `path`."""
+    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(storage.require(spark, path, f"input table {name}")))
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,13 +63,10 @@ def read_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "weather_obs"), read_table(spark, data_dir, "zone_lists")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """Like `read_table`, but as a stream that picks up files added to the table's folder.
-
-    `options` go to Spark's file source; `maxBytesPerTrigger` limits the size of a batch.
-    """
-    path = _open_table(spark, data_dir, name)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, but as a stream that picks up files added to the table's folder."""
+    path = storage.require(spark, f"{data_dir}/{name}.parquet", f"input table {name}")
     if not storage.is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
-    return _without_nan(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path))
+    return _without_nan(file_stream(spark).schema(SCHEMAS[name]).parquet(path))

@@ -76,6 +76,18 @@ def _weather(rng: random.Random) -> list[dict]:
     return _numbered(rng, rows, "row_id")
 
 
+def _soil(rng: random.Random) -> list[dict]:
+    def probe(name: str) -> dict:
+        return {
+            "location": _sometimes(rng, name, 0.02),
+            "obs_date": _sometimes(rng, date(2020, 8, 20) + timedelta(days=rng.randrange(400)), 0.02),
+            "topsoil": _sometimes(rng, rng.uniform(5, 40), 0.2, (None, NAN, -999.0, 0.0, 100.0, 100.5)),
+            "root_zone": 20.1 if name == "Parched" else _sometimes(rng, rng.uniform(5, 40), 0.9),
+        }
+
+    return _numbered(rng, [probe(name) for name in (*STATIONS, "Silent") for _ in range(150)], "reading_id")
+
+
 def _figure(rng: random.Random, area: int, item: str, year: int, element: str) -> dict:
     typical = 1000.0 * (1 + ITEMS.index(item))
     value = rng.choices([rng.uniform(0.8, 1.2) * typical, 4000.0, 0.0, -1.0, 1e7], [80, 12, 3, 3, 2])[0]
@@ -132,6 +144,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "crop_records": _numbered(rng, records, "row_id"),
         "crop_revisions": revisions + revisions[::7],
+        "soil_moisture": _soil(rng),
         "area_stations": [
             {"area_code": area, "location": name}
             for area, name in zip(

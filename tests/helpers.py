@@ -1,5 +1,7 @@
 """Building small input tables and comparing results."""
 
+import os
+import time
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -51,10 +53,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
+def add_file(folder: Path | str, name: str, rows: list[dict], days_old: int = 0) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    path = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    os.utime(path, (time.time() - timedelta(days=days_old).total_seconds(),) * 2)
 
 
 def query_duckdb(data_dir: str, statement: str) -> pa.Table:

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fieldcast.models.forest import ForestSettings, fit_forest
 from fieldcast.plans import streams
-from fieldcast.sources.tables import stream_table
+from fieldcast.sources.tables import BATCH_BYTES_SETTING, read_weather, stream_table
 from fieldcast.streaming.stations import StationMonitor, growing_conditions
+from fieldcast.weather.training import training_set
 from tests.awkward import awkward_tables
 from tests.helpers import add_file, assert_same_rows, by_sql, day, stopping_before_commit, write_tables
 
@@ -22,7 +24,7 @@ from tests.helpers import add_file, assert_same_rows, by_sql, day, stopping_befo
         ("stream_station_conditions", "weather_obs", "current"),
     ],
 )
-def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, tmp_path, job, source, interrupted):
+def test_shuffled_and_backdated_files_with_a_stop_give_the_batch_result(spark, tmp_path, job, source, interrupted):
     tables, output_dir, run = awkward_tables(), str(tmp_path / "out"), getattr(streams, job)
     rows = random.Random(2).sample(tables[source], len(tables[source]))
     data_dir = write_tables(tmp_path / "in", **tables | {source: rows[0::3]})
@@ -30,16 +32,30 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, tmp_path, job
     add_file(data_dir, source, rows[1::3])
     with stopping_before_commit(f"{output_dir}/{interrupted}"), pytest.raises(StreamingQueryException):
         run(spark, data_dir, output_dir)
-    add_file(data_dir, source, rows[2::3])
+    add_file(data_dir, source, rows[2::3], days_old=365)
     assert_same_rows(run(spark, data_dir, output_dir).toArrow(), by_sql(data_dir, job))
 
 
+def test_forecasts_after_a_stop_and_a_backdated_file_equal_those_of_one_batch(spark, awkward_dir, tmp_path):
+    model_path, output_dir = str(tmp_path / "forest"), str(tmp_path / "out")
+    fit_forest(training_set(*read_weather(spark, awkward_dir)), settings=ForestSettings(3, 3)).save(model_path)
+    rows = awkward_tables()["weather_obs"]
+    data_dir = write_tables(tmp_path / "in", weather_obs=rows[::2])
+    with stopping_before_commit(f"{output_dir}/current"), pytest.raises(StreamingQueryException):
+        streams.stream_rain_forecast(spark, data_dir, output_dir, model_path)
+    add_file(data_dir, "weather_obs", rows[1::2], days_old=365)
+    at_once = streams.stream_rain_forecast(spark, awkward_dir, model_path=model_path)
+    assert_same_rows(streams.stream_rain_forecast(spark, data_dir, output_dir, model_path).toArrow(), at_once.toArrow())
+
+
 def test_a_very_late_shower_cuts_a_long_dry_spell_and_old_readings_leave_the_state(spark, tmp_path):
     dry_year = [{"row_id": n, "location": "A", "obs_time": day(n), "prcp": 0.0} for n in range(365)]
     data_dir = write_tables(tmp_path / "in", weather_obs=dry_year[:200])
     add_file(data_dir, "weather_obs", dry_year[200:])
+    spark = spark.newSession()
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
     monitor = StationMonitor(spark, str(tmp_path / "out"))
-    readings = stream_table(spark, data_dir, "weather_obs", maxFilesPerTrigger=1)
+    readings = stream_table(spark, data_dir, "weather_obs")
 
     def after_shower_on(number: int) -> tuple[int, int, int]:
         add_file(data_dir, "weather_obs", [{"row_id": -number, "location": "A", "obs_time": day(number), "prcp": 1.0}])
@@ -48,4 +64,5 @@ def test_a_very_late_shower_cuts_a_long_dry_spell_and_old_readings_leave_the_sta
         return row.n_rows, row.dry_spell_days, monitor.tails.read().count()
 
     assert after_shower_on(65) == (366, 300, 300)
+    assert [version.label for version in monitor.table.versions()] == ["batch-0", "batch-1", "batch-2"]
     assert after_shower_on(360) == (367, 5, 90)
