@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.sources import storage
@@ -21,6 +21,11 @@ log = logging.getLogger(__name__)
 WHOLE, CHANGES = "whole", "changes"
 COMPACTION_INTERVAL = 8
 
+TABLE_PARTS_SETTING = "spark.fieldcast.tableParts"
+DEFAULT_TABLE_PARTS = 8
+# Keys are hashed to so many slots, and slots to parts. It bounds the list of slots that a batch touches.
+_SLOTS = 1 << 16
+
 
 class Version(NamedTuple):
     """One committed write: the whole output, or changes to it. `label` names the batch it came from."""
@@ -68,8 +73,8 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A table that takes batches of rows at a cost that follows the batch, not the table.
 
-    With `keys`, a batch replaces all stored rows that share a key with it (an upsert).
-    Without, it is appended.
+    With `keys`, a batch replaces all stored rows that share a key with it (an upsert), and each
+    version is partitioned by a hash of the first key. Without, a batch is appended.
     """
 
     keys: Sequence[str] = ()
@@ -85,24 +90,25 @@ class StoredTable(VersionedFolder):
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         with self.new_version(WHOLE, label) as folder:
-            storage.write_parquet(rows, folder)
+            self._write(rows, folder)
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Upsert or append `rows`. A labelled batch is applied once, however often it is offered."""
         if label and self.holds(label):
             return
         with self.new_version(CHANGES if self.exists() else WHOLE, label) as folder:
-            storage.write_parquet(rows, folder)
+            self._write(rows, folder)
         if self.keys and self._changes_outweigh_base():
             self.replace(self.read(), label)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `near`, only those of the parts in which its first keys would lie."""
         base, *changes = self.live_versions()
+        slots = None if near is None else {slot for (slot,) in near.select(self._slot()).distinct().collect()}
         if not (self.keys and changes):
-            return self._scan([base, *changes]).drop("version")
-        keys, changed = list(self.keys), self._scan(changes)
-        stored = self._scan([base]).drop("version")
+            return self._scan([base, *changes], slots).drop("version")
+        keys, changed = list(self.keys), self._scan(changes, slots)
+        stored = self._scan([base], slots).drop("version")
         untouched = stored.join(changed.select(keys), keys, "left_anti")
         if len(changes) > 1:
             newest = changed.groupBy(keys).agg(F.max("version").alias("version"))
@@ -119,9 +125,35 @@ class StoredTable(VersionedFolder):
         later = [version for version in self.versions() if version.number > number and version.kind == CHANGES]
         return self._scan(later).drop("version") if later else None
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(_SLOTS))
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if name.startswith("part=")]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """A part is named like `3of8`, so the number of parts may change from one version to the next."""
+        if not self.keys:
+            storage.write_parquet(rows, folder)
+            return
+        parts = int(self.spark.conf.get(TABLE_PARTS_SETTING, str(DEFAULT_TABLE_PARTS)))
+        parted = rows.withColumn("part", F.concat_ws("of", self._slot() % parts, F.lit(parts)))
+        storage.write_parquet(parted.hint("rebalance", "part"), folder, partition_by="part")
+        if not self._parts(folder):
+            storage.write_parquet(rows.limit(0), f"{folder}/part=0of1")
+
+    def _scan(self, versions: Sequence[Version], slots: set[int] | None = None) -> DataFrame:
+        def is_touched(part: str) -> bool:
+            number, parts = map(int, part.rpartition("=")[2].split("of"))
+            return not slots.isdisjoint(range(number, _SLOTS, parts))
+
         folders = [self.folder(version.number) for version in versions]
-        return self.spark.read.option("basePath", self.root).parquet(*folders)
+        if self.keys:
+            folders = [part for folder in folders for part in self._parts(folder)]
+        wanted = folders if slots is None else list(filter(is_touched, folders))
+        rows = self.spark.read.option("basePath", self.root).parquet(*wanted or folders[:1])
+        rows = rows.drop("part") if self.keys else rows
+        return rows if wanted else rows.limit(0)
 
     def _changes_outweigh_base(self) -> bool:
         """Rewriting only once the changes are as large as the base keeps the cost per added row constant."""

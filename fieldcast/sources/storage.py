@@ -103,7 +103,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write `rows` as a new Parquet table.
 
     Feature tables are mostly doubles that seldom repeat. Trying dictionaries on those doubles the time
@@ -113,7 +113,7 @@ def write_parquet(rows: DataFrame, path: str) -> None:
     if sum(kind == "double" for _, kind in rows.dtypes) > _FEW_DOUBLES:
         text = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
         writer = writer.options(**{"parquet.enable.dictionary": False}, **text)
-    writer.parquet(path)
+    writer.parquet(path, partitionBy=partition_by)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -104,7 +104,8 @@ class StationMonitor:
 
         def store(batch: DataFrame, label: str) -> None:
             if not self.tails.holds(label):
-                self.tails.add(advance_tails(batch, self.tails.read() if self.tails.exists() else None), label)
+                tails = self.tails.read(near=batch) if self.tails.exists() else None
+                self.tails.add(advance_tails(batch, tails), label)
             self.table.add(view(newest_with_features(self.tails.read_batch(label))), label)
 
         return start_stream(in_series(readings).select(*IDENTITY, *MEASURES), store, self.root, every)

@@ -13,7 +13,8 @@ from fieldcast.operators.small import literal_table
 from fieldcast.plans import updates, weather_profile
 from fieldcast.session import concurrently
 from fieldcast.sources import storage
-from fieldcast.sources.outputs import COMPACTION_INTERVAL, StoredTable, latest_run, new_run
+from fieldcast.sources.outputs import COMPACTION_INTERVAL, TABLE_PARTS_SETTING, StoredTable, latest_run, new_run
+from fieldcast.sources.tables import read_table
 from fieldcast.weather.history import StationHistory
 from tests.awkward import awkward_tables
 from tests.helpers import Stop, add_file, assert_same_rows, by_sql, day, stopping_before_commit, write_tables
@@ -33,6 +34,28 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_survives_compaction(spark,
     assert len(table.live_versions()) == 3
 
 
+def test_an_update_of_one_station_reads_only_that_stations_parts(spark, tmp_path):
+    readings = [{"row_id": n, "location": f"S{n}", "obs_time": day(0), "prcp": 0.0} for n in range(50)]
+    update = {"update_id": 1, "issued_at": day(9), "location": "S7", "obs_time": day(0), "prcp": 5.0}
+    data_dir, spark = write_tables(tmp_path / "in", weather_obs=readings, weather_updates=[update]), spark.newSession()
+    history = StationHistory(spark, str(tmp_path / "out"))
+    history.initialise(read_table(spark, data_dir, "weather_obs"))
+    files = {file: file.read_bytes() for file in Path(history.readings.root).rglob("*.parquet")}
+    others = [file for file in files if "S7" not in pq.ParquetFile(file).read()["location"].to_pylist()]
+    assert len(others) == len(files) - 1 > 3
+    # The other parts are corrupted on purpose, so that reading any of them would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    spark.conf.set(TABLE_PARTS_SETTING, "3")
+    for _ in range(2):
+        history.apply(read_table(spark, data_dir, "weather_updates"))
+    for file in others:
+        file.write_bytes(files[file])
+    rain = dict(history.readings.read().select("location", "prcp").collect())
+    assert rain == {row["location"]: row["prcp"] for row in (*readings, update)}
+    assert len(history.readings.versions()) == 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(storage.MissingInputError):
