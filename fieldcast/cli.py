@@ -20,7 +20,13 @@ _OPTION_HELP = {
     "output_dir": "where tables, reports and models are kept",
     "model_path": "a saved model",
     "location": "a station name",
+    "zones_path": "a table of zone lists",
+    "release_path": "a table of released crop figures",
+    "depths": "the tree depths to compare",
+    "longest_gap": "the most missing days in a row that are filled",
+    "current_days": "how many days a current forecast may lag the newest one",
 }
+_OPTION_TYPES = {int: {"type": int}, Sequence[int]: {"type": int, "nargs": "+"}}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,7 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = f"--{parameter.name.replace('_', '-')}"
             required = parameter.default is parameter.empty
-            command.add_argument(option, required=required, help=_OPTION_HELP[parameter.name])
+            details = {"default": parameter.default, **_OPTION_TYPES.get(parameter.annotation, {})}
+            command.add_argument(option, required=required, help=_OPTION_HELP[parameter.name], **details)
         command.add_argument("--result", help="write the returned rows to this new Parquet table")
         command.set_defaults(job=job)
     return parser

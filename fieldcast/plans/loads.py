@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcast.operators.small import empty_table
 from fieldcast.sources import csv_files
 from fieldcast.sources.csv_exports import read_crop_export, read_weather_export
-from fieldcast.sources.storage import exists, write_and_read, write_parquet
+from fieldcast.sources.storage import write_and_read
 from fieldcast.sources.tables import CROP_FIELDS, READING_FIELDS
 from fieldcast.streaming.loads import CsvLoad
-from fieldcast.weather.zones import zone_lists_from
+from fieldcast.weather.zones import EAST_AFRICAN_ZONES, zone_lists_from
 
 
 def _load_once(load: CsvLoad, parsed: DataFrame, fields: str) -> DataFrame:
@@ -35,11 +35,13 @@ def load_crop_files(spark: SparkSession, folder: str, output_dir: str) -> DataFr
 
 
 def import_weather(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
-    """Create the weather_obs input table from a CSV export, and default zone lists if there are none."""
-    readings = write_and_read(read_weather_export(spark, csv_path), f"{data_dir}/weather_obs.parquet")
-    if not exists(spark, f"{data_dir}/zone_lists.parquet"):
-        write_parquet(zone_lists_from(spark).coalesce(1), f"{data_dir}/zone_lists.parquet")
-    return readings
+    """Create the weather_obs input table from a CSV export."""
+    return write_and_read(read_weather_export(spark, csv_path), f"{data_dir}/weather_obs.parquet")
+
+
+def install_east_african_zones(spark: SparkSession, zones_path: str) -> DataFrame:
+    """Create a table of zone lists for the East African station network."""
+    return write_and_read(zone_lists_from(spark, EAST_AFRICAN_ZONES).coalesce(1), zones_path)
 
 
 def import_crops(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:

@@ -34,9 +34,10 @@ def dry_spells(readings: DataFrame) -> DataFrame:
         )
     )
     longest_first = F.struct(-F.col("n_rows"), "breaks")
-    records = spells.groupBy("location").agg(F.min_by("breaks", longest_first).alias("record"))
-    flagged = spells.join(records, "location").withColumn("is_longest", F.col("breaks") == F.col("record"))
-    return flagged.drop("breaks", "record")
+    records = spells.groupBy("location").agg(F.min_by("breaks", longest_first).alias("breaks"))
+    # Joining on the spell, not on the station, spreads a busy station's spells over all tasks.
+    flagged = spells.join(records.withColumn("is_longest", F.lit(True)), ["location", "breaks"], "left")
+    return flagged.fillna(False, "is_longest").drop("breaks")
 
 
 def season_indices(readings: DataFrame) -> DataFrame:

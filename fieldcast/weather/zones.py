@@ -9,10 +9,11 @@ from fieldcast.functions.calendar import season
 from fieldcast.functions.numeric import round_even, total
 from fieldcast.operators.distribution import QUARTILES, approximate_quantiles
 from fieldcast.operators.small import literal_table
+from fieldcast.sources.storage import stage
 from fieldcast.sources.tables import MEASURES, SCHEMAS
 
 # East African weather stations by agro-ecological zone (ASAL: arid and semi-arid lands).
-DEFAULT_ZONES = {
+EAST_AFRICAN_ZONES = {
     "Coastal": ("Lamu", "Malindi", "Mombasa", "Voi"),
     "Highlands": (
         "Eldoret",
@@ -36,7 +37,7 @@ DEFAULT_ZONES = {
 STATION_COUNT_ERROR = 0.01
 
 
-def zone_lists_from(spark: SparkSession, stations_by_zone: Mapping[str, Sequence[str]] = DEFAULT_ZONES) -> DataFrame:
+def zone_lists_from(spark: SparkSession, stations_by_zone: Mapping[str, Sequence[str]]) -> DataFrame:
     """A `zone_lists` table from a hand-kept mapping; later entries win over earlier ones."""
     lists = [(number, zone, list(names)) for number, (zone, names) in enumerate(stations_by_zone.items())]
     return literal_table(spark, lists, SCHEMAS["zone_lists"])
@@ -65,10 +66,11 @@ def zone_membership(zone_lists: DataFrame) -> DataFrame:
 def with_zone(rows: DataFrame, zone_lists: DataFrame, how: str = "left") -> DataFrame:
     """Add `zone`: null for unlisted stations, which an inner join leaves out instead.
 
-    The lookup grows with the stations, so there is no broadcast hint. Spark broadcasts it while it is
-    small, and otherwise shuffles and splits the partitions of busy stations.
+    The lookup grows with the stations, so there is no broadcast hint. It is staged instead: Spark broadcasts
+    a small table, and splits a busy station's partition against a large one, which it does not do against
+    an aggregate.
     """
-    return rows.join(station_zones(zone_lists), "location", how).select(*rows.columns, "zone")
+    return rows.join(stage(station_zones(zone_lists)), "location", how).select(*rows.columns, "zone")
 
 
 def zone_summary(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def zone_summary(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
         for name in ("tavg", "prcp")
     ]
     return (
-        with_zone(stations, zone_lists, "inner")
+        stations.join(station_zones(zone_lists), "location")
         .groupBy("zone")
         .agg(*means, round_even(total("prcp_sum"), 2).alias("total_prcp"), F.count("*").alias("n_stations"))
     )
@@ -122,7 +124,7 @@ def estimated_reporting_stations(readings: DataFrame, zone_lists: DataFrame) ->
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
-        with_zone(station_months, zone_lists, "inner")
+        station_months.join(station_zones(zone_lists), "location")
         .withColumn("period", F.explode(periods))
         .groupBy("zone", "period")
         .agg(
