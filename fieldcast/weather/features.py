@@ -44,6 +44,11 @@ FEATURES = (
 MODEL_INPUTS = (*MEASURES, *FEATURES)
 
 
+def further_measures(readings: DataFrame) -> list[str]:
+    """The measures that `readings` has beyond the usual six."""
+    return [name for name, kind in readings.dtypes if kind == "double" and name not in MEASURES]
+
+
 def in_series(readings: DataFrame) -> DataFrame:
     """The readings that have a place in some station's series."""
     return readings.where(F.col("location").isNotNull() & F.col("obs_time").isNotNull())

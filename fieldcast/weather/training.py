@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numeric import all_present
@@ -15,10 +15,12 @@ from fieldcast.sources.storage import stage
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.features import (
     CHANGE_FEATURES,
+    FEATURES,
     LAG_FEATURES,
     LAG_STEPS,
     MODEL_INPUTS,
     READING_ORDER,
+    further_measures,
     station_series,
     with_features,
 )
@@ -28,19 +30,25 @@ HORIZONS = (1, 3, 7)
 TARGETS = {horizon: f"target_prcp_{horizon}d" for horizon in HORIZONS}
 TARGET = TARGETS[1]
 SEQUENCE_LENGTH = 30
+# The columns that preparing and scoring add to readings, which no further measure may be named like.
+DERIVED_COLUMNS = (*FEATURES, *TARGETS.values(), "zone", "split", "features", "predicted", "actual")
 
 # Every other feature is present when these are. Testing only these lets Spark skip the rolling
 # statistics in queries that do not return them.
 _DECISIVE_COLUMNS = ("station_id", *MEASURES, *LAG_FEATURES, *CHANGE_FEATURES, "moisture_index")
 
 
+def _is_complete(readings: DataFrame) -> Column:
+    return all_present([*_DECISIVE_COLUMNS, *further_measures(readings)])
+
+
 def _zoned_features(readings: DataFrame, zone_lists: DataFrame) -> Series:
     return with_features(station_series(readings).with_lookup(station_zones(zone_lists), "inner"))
 
 
 def complete_series(readings: DataFrame, zone_lists: DataFrame) -> Series:
-    """The readings that have a zone, a station number, all measures and all features."""
-    return _zoned_features(readings, zone_lists).where(all_present(_DECISIVE_COLUMNS))
+    """The readings that have a zone, a station number, all measures, any further ones too, and all features."""
+    return _zoned_features(readings, zone_lists).where(_is_complete(readings))
 
 
 def newest_complete_readings(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
@@ -137,7 +145,7 @@ def attrition(readings: DataFrame, zone_lists: DataFrame) -> DataFrame:
     )
     series = _zoned_features(readings, zone_lists)
     complete = series.rows.groupBy("location").agg(
-        F.count("*").alias("n_zoned"), F.count_if(all_present(_DECISIVE_COLUMNS)).alias("n_complete")
+        F.count("*").alias("n_zoned"), F.count_if(_is_complete(readings)).alias("n_complete")
     )
     n_timed, n_zoned, n_complete = F.col("n_timed"), F.col("n_zoned"), F.col("n_complete")
     n_warm_up = F.least(n_zoned, F.lit(max(LAG_STEPS)))

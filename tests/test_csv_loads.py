@@ -9,13 +9,20 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from fieldcast.plans.loads import import_crops, import_weather, load_crop_files, load_station_files
+from fieldcast.plans.loads import (
+    import_crops,
+    import_weather,
+    install_east_african_zones,
+    load_crop_files,
+    load_station_files,
+)
+from fieldcast.plans.streams import stream_station_csv_load
 from fieldcast.plans.weather_profile import zone_climate_summary
 from fieldcast.sources.csv_files import BYTE_ORDER_MARK, STATION_HEADER
 from fieldcast.sources.storage import MissingInputError
 from fieldcast.streaming.loads import CsvLoad
 from tests.awkward import STATION_LINES
-from tests.helpers import stopping_before_commit
+from tests.helpers import stopping_before_commit, write_tables
 
 CROP_HEADER = "Domain Code,Area Code,Element Code,Element,Item,Year Code,Year,Unit,Value,Flag,Flag Description,Note"
 
@@ -43,10 +50,25 @@ def test_station_lines_are_typed_or_quarantined(spark, folder, output_dir):
         ]
     )
     rejected = CsvLoad(spark, output_dir).quarantine.read().collect()
-    assert Counter(row.reason for row in rejected) == {"field_count": 3, "bad_time": 5, "bad_number": 4}
+    assert Counter(row.reason for row in rejected) == {"field_count": 3, "bad_time": 6, "bad_number": 4}
     assert all(row.file_name == name and row.raw in STATION_LINES for row in rejected)
 
 
+def test_split_files_and_streamed_lines_have_the_same_quarantine(spark, folder, output_dir, tmp_path):
+    lines = [STATION_HEADER, *STATION_LINES * 3]
+    numbered = [{"file_name": name, "line_no": n, "line": line} for name in "ab" for n, line in enumerate(lines, 1)]
+    stream_station_csv_load(spark, write_tables(tmp_path / "lines", weather_csv_lines=numbered), f"{output_dir}-lines")
+    for name in "ab":
+        (folder / name).write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    load_station_files(session, str(folder), output_dir)
+    from_files, from_lines = (CsvLoad(spark, root).quarantine.read() for root in (output_dir, f"{output_dir}-lines"))
+    assert Counter(from_files.collect()) == Counter(from_lines.collect())
+
+
 def test_no_file_is_loaded_twice_even_after_a_stop(spark, folder, output_dir):
     def load() -> list[str]:
         return sorted(row.file_name for row in load_station_files(spark, str(folder), output_dir).collect())
@@ -113,7 +135,8 @@ def test_an_imported_export_keeps_file_order_and_feeds_the_queries(spark, folder
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     readings = import_weather(session, str(folder / "weather.csv"), output_dir)
-    assert sorted(readings.select("row_id", "tavg", "station_id").collect()) == [(n, n, None) for n in range(500)]
+    assert sorted(readings.select("row_id", "tavg", "station_id").collect()) == [(n, n, "Lamu") for n in range(500)]
+    install_east_african_zones(spark, f"{output_dir}/zone_lists.parquet")
     assert zone_climate_summary(spark, output_dir).collect() == [("Coastal", 249.5, 0.5, 250, 1)]
 
 
