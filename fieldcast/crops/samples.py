@@ -3,14 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.crops.yields import CROP_KEY, modelling_table, wide_crops
+from fieldcast.crops.revisions import FIGURE_KEY, REVISION_PRECEDENCE
+from fieldcast.crops.yields import CROP_KEY, ModellingRules, wide_crops, with_known_yield
+from fieldcast.operators.ranking import top_per_group
 from fieldcast.operators.splits import SEED, stratified_split
+from fieldcast.sources.storage import stage
+
+
+def _samples(wide: DataFrame, rules: ModellingRules) -> DataFrame:
+    return rules.apply(wide).where(F.col("log_area").isNotNull()).drop("area_harvested", "yield_kg_ha", "production")
+
+
+def samples_and_rules(records: DataFrame) -> tuple[DataFrame, ModellingRules]:
+    """`yield_samples`, and the rules that they were prepared by."""
+    yields = stage(with_known_yield(wide_crops(records)))
+    rules = ModellingRules.fit(yields)
+    return _samples(yields, rules), rules
 
 
 def yield_samples(records: DataFrame) -> DataFrame:
     """The modelling rows that have an area, without the columns that give the class away."""
-    table = modelling_table(wide_crops(records))
-    return table.where(F.col("log_area").isNotNull()).drop("area_harvested", "yield_kg_ha", "production")
+    return samples_and_rules(records)[0]
+
+
+def release_samples(release: DataFrame, rules: ModellingRules) -> DataFrame:
+    """Samples from the newest entry for each figure of a release; one without a yield has no class."""
+    newest_first = [F.desc(name) for name in REVISION_PRECEDENCE]
+    entries = top_per_group(release.dropna(subset=list(FIGURE_KEY)), FIGURE_KEY, newest_first, 1)
+    return _samples(wide_crops(entries.withColumnRenamed("revision_id", "row_id")), rules)
 
 
 def with_random_split(samples: DataFrame, seed: int = SEED) -> DataFrame:

@@ -1,13 +1,17 @@
 """The crop modelling table: one row per area, crop and year, classed by yield."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import astuple, dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcast.functions.agronomy import YIELD_CLASSES, crop_category, production_tonnes, yield_class
-from fieldcast.functions.numeric import correlation, round_even, sample_skewness
+from fieldcast.functions.numeric import correlation, percent, round_even, sample_skewness
 from fieldcast.operators.distribution import approximate_quantiles, exact_quantiles
 from fieldcast.operators.reshape import pivot_first
-from fieldcast.sources.storage import stage
+from fieldcast.operators.small import literal_table
+from fieldcast.sources.storage import require, stage
 
 AREA, YIELD = "Area harvested", "Yield"
 CROP_KEY = ("area_code", "item", "year")
@@ -50,17 +54,63 @@ def classified_yields(wide: DataFrame, exact: bool = True) -> DataFrame:
     return with_yield_class(yields, class_cuts(yields, exact))
 
 
+@dataclass(frozen=True)
+class ModellingRules:
+    """What the modelling table learns from its rows. A later release has to be prepared with the same values."""
+
+    first_year: int | None
+    low_cut: float | None
+    high_cut: float | None
+
+    @classmethod
+    def fit(cls, yields: DataFrame) -> Self:
+        """Learn from rows that all have a yield; they are read several times."""
+        return cls(yields.agg(F.min("year")).first()[0], *class_cuts(yields))
+
+    def apply(self, wide: DataFrame) -> DataFrame:
+        """Add production, log area, years since the first year, crop category and, given a yield, its class."""
+        derived = {
+            "production": production_tonnes(F.col("area_harvested"), F.col("yield_kg_ha")),
+            "log_area": F.log1p("area_harvested"),
+            "years_since_start": F.col("year") - F.lit(self.first_year).cast("int"),
+            "crop_category": crop_category(F.col("item")),
+            "yield_class": F.when(F.isnotnull("yield_kg_ha"), F.col("yield_class")),
+        }
+        return with_yield_class(wide, (self.low_cut, self.high_cut)).withColumns(derived).select(*MODELLING_COLUMNS)
+
+    def save(self, spark: SparkSession, model_path: str) -> None:
+        """Store the rules inside the folder of a saved model."""
+        rules = literal_table(spark, [astuple(self)], "first_year int, low_cut double, high_cut double")
+        rules.write.parquet(f"{model_path}/rules")
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str) -> Self:
+        """Read what `save` wrote."""
+        return cls(*spark.read.parquet(require(spark, f"{model_path}/rules", "saved model")).first())
+
+
 def modelling_table(wide: DataFrame) -> DataFrame:
-    """`classified_yields` with production, log area, years since the first year, and crop category."""
-    classified = classified_yields(wide)
-    first_year = classified.agg(F.min("year")).first()[0]
-    derived = {
-        "production": production_tonnes(F.col("area_harvested"), F.col("yield_kg_ha")),
-        "log_area": F.log1p("area_harvested"),
-        "years_since_start": F.col("year") - F.lit(first_year).cast("int"),
-        "crop_category": crop_category(F.col("item")),
+    """The rows of the stored table `wide` that have a yield, prepared by their own `ModellingRules`."""
+    yields = with_known_yield(wide)
+    return ModellingRules.fit(yields).apply(yields)
+
+
+def category_growth(wide: DataFrame) -> DataFrame:
+    """Area, production and area-weighted yield per crop category and year, with growth and the yield's trend."""
+    area, produced = F.col("area_harvested"), F.col("total_production")
+    harvests = with_known_yield(wide).where(area > 0)
+    years = harvests.groupBy(crop_category(F.col("item")).alias("crop_category"), "year").agg(
+        F.count("*").alias("n_rows"),
+        F.sum(area).alias("total_area"),
+        F.sum(production_tonnes(area, F.col("yield_kg_ha"))).alias("total_production"),
+    )
+    category = Window.partitionBy("crop_category")
+    year_before = F.max(produced).over(category.orderBy("year").rangeBetween(-1, -1))
+    trends = {
+        "production_change_pct": percent(produced - year_before, year_before),
+        "yield_slope": F.regr_slope("weighted_yield", "year").over(category),
     }
-    return classified.withColumns(derived).select(*MODELLING_COLUMNS)
+    return years.withColumn("weighted_yield", 1000 * produced / F.col("total_area")).withColumns(trends)
 
 
 def log_pairs(wide: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.wide_crops(read_table(spark, data_dir, "crop_records"))
 
 
+def _modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yields.modelling_table(stage(_wide(spark, data_dir)))
+
+
 def _yields_with_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     climate = area_climate(read_table(spark, data_dir, "weather_obs"), read_table(spark, data_dir, "area_stations"))
     return with_climate(yields.with_known_yield(_wide(spark, data_dir)), climate)
@@ -78,12 +82,12 @@ def crop_category_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean area, year, yield and production of each class."""
-    return yields.class_means(yields.modelling_table(_wide(spark, data_dir)))
+    return yields.class_means(_modelling_table(spark, data_dir))
 
 
 def category_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each class within each crop category."""
-    return crosstab(yields.modelling_table(_wide(spark, data_dir)), "crop_category", "yield_class", CLASS_HEADINGS)
+    return crosstab(_modelling_table(spark, data_dir), "crop_category", "yield_class", CLASS_HEADINGS)
 
 
 def year_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +97,14 @@ def year_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_class_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of yield, area and production for each class."""
-    table = yields.modelling_table(_wide(spark, data_dir))
+    table = _modelling_table(spark, data_dir)
     stacked = stack_measures(table, ["yield_kg_ha", "area_harvested", "production"], keep=["yield_class"])
     return box_statistics(stacked, ["yield_class", "measure"], "value")
 
 
 def yield_feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collinearity of the two year columns, and the skew of area before and after taking logarithms."""
-    return yields.feature_diagnostics(yields.modelling_table(_wide(spark, data_dir)))
+    return yields.feature_diagnostics(_modelling_table(spark, data_dir))
 
 
 def yield_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +128,8 @@ def climate_yield_table(spark: SparkSession, data_dir: str, output_dir: str | No
 def rain_yield_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each crop's yield follows the rain of the main planting season."""
     return rain_response(_yields_with_climate(spark, data_dir))
+
+
+def crop_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crop category's area, production and yield over the years, with yearly growth and the yield's trend."""
+    return yields.category_growth(_wide(spark, data_dir))
