@@ -20,6 +20,8 @@ from fieldcast.weather.features import (
     with_rolling_features,
 )
 from fieldcast.weather.indices import dry_spells, season_indices
+from fieldcast.weather.periods import LONGEST_FILLED_GAP, daily_weather, decompose_monthly_rain
+from fieldcast.weather.soil import soil_agreement
 
 
 def _series(spark: SparkSession, data_dir: str, *measures: str) -> Series:
@@ -67,3 +69,23 @@ def climate_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     features = feature_table(*read_weather(spark, data_dir))
     with new_run(spark, output_dir) as run:
         return run.table("climate_features", features)
+
+
+def daily_weather_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, longest_gap: int = LONGEST_FILLED_GAP
+) -> DataFrame:
+    """Write one cleaned row per station and calendar day, with short gaps filled; set unplaced readings aside."""
+    readings = read_table(spark, data_dir, "weather_obs")
+    with new_run(spark, output_dir) as run:
+        run.table("unplaced_readings", readings.where("location IS NULL OR obs_time IS NULL"))
+        return run.table("daily_weather", daily_weather(readings, longest_gap))
+
+
+def rain_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly rain as trend, seasonal pattern and remainder."""
+    return decompose_monthly_rain(read_table(spark, data_dir, "weather_obs"))
+
+
+def soil_moisture_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the moisture index, the dry spell and the rolling rain sums follow measured soil moisture."""
+    return soil_agreement(read_table(spark, data_dir, "weather_obs"), read_table(spark, data_dir, "soil_moisture"))
