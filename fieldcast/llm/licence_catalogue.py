@@ -11,7 +11,7 @@ NAMES = {
     "apache": ("Apache License, Version 2.0", "Apache Software License", "Apache License", "Apache-2.0"),
     "bsd": ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "Simplified BSD License", "BSD-style license", "BSD"),
     "cc-by": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0", "CC-BY"),
-    "cc-by-nc": ("Creative Commons Attribution-NonCommercial License", "CC BY-NC 4.0", "CC BY-NC-SA 3.0", "CC-BY-NC-ND"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial License", "CC BY-NC 4.0", "CC BY-NC-SA", "CC-BY-NC-ND"),
     "cc-by-nd": ("Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0", "CC BY-ND 3.0", "CC-BY-ND"),
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA"),
     "gpl": ("GNU General Public License, version 3", "GNU General Public License", "GNU GPL", "GPL-2.0", "GPLv3"),

@@ -48,7 +48,8 @@ def test_hits_equal_brute_force_and_point_into_the_original_text(spark, automato
         " ".join(corpora.words(draws, 150_000) + long_item[-10:]),
         *corpora.ODD_TEXTS,
     ]
-    found = find_contamination(corpora.documents(spark, texts), benchmark(spark, items), automaton_words=automaton_words)
+    docs = corpora.documents(spark, texts)
+    found = find_contamination(docs, benchmark(spark, items), automaton_words=automaton_words)
     for row, text in zip(corpora.in_id_order(found), texts, strict=True):
         n_words, hit, item_ids = brute_force(text, items)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)

@@ -29,7 +29,7 @@ ORDINARY = ["Er kommt mit dem Zug.", "He lost his driving licence.", "The table
 @pytest.fixture(scope="module")
 def model(spark):
     draws = random.Random(9)
-    texts = [f"{corpora.prose(draws, 9)} {draws.choice(['mit', 'the', 'of'])} {corpora.prose(draws, 9)}" for _ in range(900)]
+    texts = [f"{corpora.prose(draws, 9)} {word} {corpora.prose(draws, 9)}" for word in ["mit", "the", "of"] * 300]
     return fit_licence_model(corpora.with_clashing_columns(corpora.documents(spark, texts + corpora.ODD_TEXTS)))
 
 

@@ -27,8 +27,8 @@ def with_all_columns(docs):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     draws = random.Random(20)
     shared, long_text = corpora.prose(draws, 200), corpora.prose(draws, 50_000)
-    texts = [shared + " idiot moron" * 4, shared, f"{shared} again", f"{long_text} {QUESTION}", "my password=hunter22 ok"]
-    texts += [None, "", "twice", "twice", "no id"]
+    texts = [shared + " idiot moron" * 4, shared, f"{shared} again", f"{long_text} {QUESTION}"]
+    texts += ["my password=hunter22 ok", None, "", "twice", "twice", "no id"]
     docs = corpora.documents(spark, texts, [0, 1, 2, 3, 4, 5, 6, 7, 7, None])
     docs = corpora.with_clashing_columns(with_all_columns(docs))
     kinds, kept = docs.dtypes, {}

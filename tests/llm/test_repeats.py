@@ -21,7 +21,8 @@ def brute_force(texts, window):
         for start in range(len(data) - window + 1):
             if counts[data[start : start + window]] > 1:
                 covered[start : start + window] = b"x" * window
-        yield [run.span() for run in re.finditer(b"x+", covered)], bytes(b for b, gone in zip(data, covered) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, covered) if not gone)
+        yield [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
 def assert_equals_brute_force(spark, texts, window=200, **options):

@@ -14,7 +14,8 @@ from fieldcast.llm.token_counts import DEFAULT_TOKENIZER, compile_tokenizer, cou
 from fieldcast.llm.transducers import MergeTransducer
 from tests.llm import corpora
 
-TRICKY = [*"' 's 't 're 've 'm 'll 'd 'S l e a 1 ² ! - é 日 😀 <|endoftext|> <| |>".split(), *" \n\t\xa0 \x1c\x85\0"]
+TRICKY = "' 's 't 're 've 'm 'll 'd 'S l e a 1 ² ! - é 日 😀 <|endoftext|> <| |>".split()
+TRICKY += [" ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\x1c", "\x85", "\0"]
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,7 @@ from tests.llm import corpora
     ("text", "terms"),
     [
         ("You 1D10T$$$ and M0R0NS!", ["idiot*", "moron*"]),
-        ("іdіоt ｓｔｕｐｉｄ 𝐬𝐜𝐮𝐦 tr​ash", ["idiot*", "stupid", "scum", "trash"]),
+        ("іdіоt ｓｔｕｐｉｄ 𝐬𝐜𝐮𝐦 tr\N{ZERO WIDTH SPACE}ash", ["idiot*", "stupid", "scum", "trash"]),
         ("$tup!d 1oser, p@thetic @clown", ["stupid", "loser*", "pathetic", "clown"]),
         ("shut...\n UP", ["shut up"]),
         ("The trash can holds soap scum; it is idiot-proof.", []),
@@ -33,7 +33,8 @@ def test_terms_are_found_through_disguises_but_not_in_innocent_phrases(text, ter
 def test_scores_follow_density_over_the_whole_text(spark):
     filler = corpora.prose(random.Random(5), 150_000)
     texts = ["you idiot, you moron", f"you idiot, you moron {filler}", filler + " idiot" * 4000, *corpora.ODD_TEXTS]
-    short, diluted, late, *odd = (row.score for row in corpora.in_id_order(score_toxicity(corpora.documents(spark, texts))))
+    scored = score_toxicity(corpora.documents(spark, texts))
+    short, diluted, late, *odd = (row.score for row in corpora.in_id_order(scored))
     assert min(short, late) > 0.7 > diluted > max(odd) == min(odd) > 0
 
 
@@ -73,7 +74,7 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark, sample_dir, tmp_p
     report, labels = toxicity_report(spark, sample_dir), spark.read.parquet(f"{sample_dir}/labels.parquet")
     judged = report.join(labels, "doc_id")
     assert np.mean([row.predicted == row.toxic for row in judged.where("held_out").collect()]) >= 0.85
-    flipped = judged.select("doc_id", F.when(F.col("held_out"), 1 - labels.toxic).otherwise(labels.toxic).alias("toxic"))
-    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = F.when(F.col("held_out"), 1 - labels.toxic).otherwise(labels.toxic)
+    judged.select("doc_id", flipped.alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assert learn_toxicity(docs.repartition(3), str(tmp_path)) == learn_toxicity(docs, sample_dir)
