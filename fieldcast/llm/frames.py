@@ -10,7 +10,8 @@ from fieldcast.operators.lookup import broadcast_bytes
 from fieldcast.sources import storage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BYTES_PER_HASH = 16
+# What one key costs in a broadcast hash table.
+_BYTES_PER_HASH = 48
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
