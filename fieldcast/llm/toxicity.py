@@ -130,11 +130,17 @@ def _count_terms(texts: list[bytes], matcher: Matcher) -> dict:
     return {"found": [densities(matcher.fold(text)) for text in texts]}
 
 
+def _includes(stem: str, term: str) -> bool:
+    """Whether `stem` is another term that matches wherever `term` does."""
+    return stem != term and stem.endswith("*") and term.startswith(stem[:-1])
+
+
 def _learn_lexicon(examples: DataFrame, sizes: Counter, start: Lexicon, most_candidates: int) -> Lexicon:
     """Reweigh the starting terms, then keep adding the term that explains most toxic and fewest clean examples.
 
     An example that known terms explain gives little credit to its other words, so the ordinary words of a
-    much-copied toxic text stay out. A term's weight is the toxic share of the examples that hold it.
+    much-copied toxic text stay out, and no occurrence counts for two terms. A term's weight is the toxic
+    share of what it explains.
     """
     matcher = compile_matcher({*start.weights, *_candidates(examples, sizes, most_candidates)}, start.exceptions)
     found = over_texts(_count_terms, "found array<struct<term: string, density: double>>", utf8(), matcher=matcher)
@@ -142,7 +148,7 @@ def _learn_lexicon(examples: DataFrame, sizes: Counter, start: Lexicon, most_can
     postings = listed.groupBy("term").agg(F.sort_array(F.collect_list(F.struct("example", "density"))).alias("held"))
     ids, toxic, share = map(np.array, zip(*sorted(examples.select("example", "toxic", "share").collect())))
     held = {
-        term.as_py(): (np.searchsorted(ids, holders.values), densities.values.to_numpy())
+        term.as_py(): (np.searchsorted(ids, holders.values), np.array(densities.values))
         for term, holders, densities in zip(*postings.select("term", "held.example", "held.density").toArrow().columns)
     }
     share /= share[toxic][0]
@@ -154,9 +160,14 @@ def _learn_lexicon(examples: DataFrame, sizes: Counter, start: Lexicon, most_can
 
     def adopt(term: str) -> None:
         holders, density = held[term]
-        prior = _PRIOR_EXAMPLES * start.weights.get(term, 0.5)
-        weights[term] = float((share[holders] @ toxic[holders] + prior) / (share[holders].sum() + _PRIOR_EXAMPLES))
+        evidence, prior = share[holders] * -np.expm1(-density), _PRIOR_EXAMPLES * start.weights.get(term, 0.5)
+        weights[term] = float((evidence @ toxic[holders] + prior) / (evidence.sum() + _PRIOR_EXAMPLES))
         unexplained[holders] *= np.exp(-weights[term] * density * toxic[holders])
+        for other, (its_holders, its_density) in held.items():
+            if _includes(term, other):
+                its_density[:] = 0
+            elif _includes(other, term):
+                its_density[np.searchsorted(its_holders, holders)] -= density
 
     for term in sorted(start.weights.keys() & held.keys()):
         adopt(term)
