@@ -2,19 +2,21 @@
 
 Equal windows have the same anchor, so the suffix array falls into independent buckets by anchor. Only anchors
 that occur twice can start a repeat, and only the pieces of text around those are shuffled. In a bucket, the
-suffixes at the anchors are sorted deep-shallow, and the order of the suffixes before them is induced. Hashes
-only choose buckets and stand for whole copies; all other repeats are decided by comparing bytes.
+suffixes at the anchors are sorted deep-shallow, and the order of the suffixes before them is induced.
 
 An anchor too frequent for one bucket is split: its pieces are treated as a corpus of their own, where equal
-pieces collapse and the others are cut again around longer anchors.
+pieces collapse and the others are cut again around longer anchors, in the end as long as the window.
+
+Repeats are decided by comparing bytes, except that whole copies are known by a 128-bit digest, and a window
+that by itself overfills a bucket by its 64-bit hash.
 """
 
-from itertools import pairwise
+from itertools import islice, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.anchors import Anchors
@@ -50,7 +52,8 @@ def _outline_pieces(texts: list[bytes], window: int, size: int) -> dict:
 
 def _cut_pieces(texts: list[bytes], wanted: pa.Array) -> dict:
     pieces, counts = wanted.flatten(), wanted.value_lengths().to_numpy()
-    places = zip(np.repeat(np.arange(len(texts)), counts), *(pieces.field(edge).to_numpy() for edge in ("start", "end")))
+    starts, ends = (pieces.field(edge).to_numpy() for edge in ("start", "end"))
+    places = zip(np.repeat(np.arange(len(texts)), counts), starts, ends)
     data = pa.array([texts[text][start:end] for text, start, end in places], pa.binary())
     return {"data": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), data)}
 
@@ -79,16 +82,31 @@ def _repeats_in_bucket(bucket: pa.Table, window: int, size: int) -> pa.Table:
     return pa.table({"key": bucket["key"].take(piece), "start": start[found] + shift, "end": end[found] + shift})
 
 
-def _candidate_pieces(texts: DataFrame, outlines: DataFrame, bucket_anchors: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, with their bytes; `hot` if it would overfill a bucket."""
+def _shared_pieces(outlines: DataFrame, bucket_anchors: int) -> DataFrame:
+    """Each text's `pieces` whose anchor occurs more than once; `hot` if it would overfill a bucket."""
     pieces = outlines.select("key", F.inline("pieces"))
     totals = pieces.groupBy("anchor").agg(F.sum("anchors").alias("total")).where("total > 1")
     shared = settle(totals.select("anchor", (F.col("total") > bucket_anchors).alias("hot")))
     listed = F.sort_array(F.collect_list(F.struct("start", "end", "anchor", "anchors", "hot")))
-    wanted = settle(pieces.join(shared, "anchor").groupBy("key").agg(listed.alias("piece")))
-    data = over_texts(_cut_pieces, "data array<binary>", F.col("data"), F.col("piece"))["data"]
-    cut = fetch_texts(texts, wanted, "key").select("key", "piece", data.alias("data"))
-    return settle(cut.select("key", F.inline(F.arrays_zip("piece", "data"))).select("key", "piece.*", "data"))
+    return settle(pieces.join(shared, "anchor").groupBy("key").agg(listed.alias("pieces")))
+
+
+def _with_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each of the wanted `pieces`, with its `data`."""
+    data = over_texts(_cut_pieces, "data array<binary>", F.col("data"), F.col("pieces"))["data"]
+    cut = fetch_texts(texts, wanted, "key").select("key", "pieces", data.alias("data"))
+    return settle(cut.select("key", F.inline(F.arrays_zip("pieces", "data"))).select("key", "pieces.*", "data"))
+
+
+def _spans_by_key(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def _extend(runs: Column, span: Column) -> Column:
+    """Add the next of some ordered spans to the maximal runs of those before it."""
+    last = F.try_element_at(runs, F.lit(-1))
+    longer = F.array_append(F.slice(runs, 1, F.size(runs) - 1), last.withField("end", F.greatest(last.end, span.end)))
+    return F.when(span.start <= last.end, longer).otherwise(F.array_append(runs, span))
 
 
 def _repeated_spans(strings: DataFrame, window: int, sizes: list[int], bucket_anchors: int) -> DataFrame:
@@ -97,27 +115,32 @@ def _repeated_spans(strings: DataFrame, window: int, sizes: list[int], bucket_an
     texts = strings.where(F.length("data") >= window).select(digest(F.col("data")).alias("key"), "data")
     fields = "pieces array<struct<anchor: bigint, anchors: bigint, start: bigint, end: bigint>>"
     outline = over_texts(_outline_pieces, fields, F.col("data"), window=window, size=size)["pieces"]
-    outlined = texts.select("key", F.length("data").cast("long").alias("end"), outline.alias("pieces"))
-    outlines = settle(outlined.groupBy("key", "end").agg(F.count("*").alias("copies"), F.first("pieces").alias("pieces")))
+    copies = texts.select("key", F.length("data").cast("long").alias("end"), outline.alias("pieces"))
+    outlines = settle(copies.groupBy("key", "end").agg(F.count("*").alias("copies"), F.first("pieces").alias("pieces")))
     spans = outlines.where("copies > 1").select("key", F.lit(0).cast("long").alias("start"), "end")
 
-    pieces = _candidate_pieces(texts, outlines, bucket_anchors).withColumn("hot", F.col("hot") & F.lit(bool(longer)))
+    wanted = _shared_pieces(outlines, bucket_anchors)
+    if size == window:
+        spans = spans.union(wanted.select("key", F.inline("pieces")).where("hot").select(spans.columns))
+        wanted = wanted.withColumn("pieces", F.filter("pieces", lambda piece: ~piece["hot"]))
+    pieces = _with_bytes(texts, wanted)
     anchors = dict(pieces.groupBy("hot").sum("anchors").collect())
     if False in anchors:
         bucket = F.pmod(F.xxhash64("anchor"), F.lit(ceil(anchors[False] / bucket_anchors)))
         buckets = pieces.where("not hot").select("key", "start", "data", bucket.alias("bucket")).groupBy("bucket")
-        schema = "key binary, start bigint, end bigint"
-        spans = spans.unionByName(buckets.applyInArrow(lambda rows: _repeats_in_bucket(rows, window, size), schema))
+        spans = spans.union(buckets.applyInArrow(lambda rows: _repeats_in_bucket(rows, window, size), spans.schema))
     if True in anchors:
-        hot = pieces.where("hot")
-        inner = settle(_repeated_spans(hot.select("data"), window, longer, bucket_anchors)).toDF("piece", "low", "high")
-        placed = hot.select("key", "start", digest(F.col("data")).alias("piece")).join(inner, "piece")
-        spans = spans.unionByName(placed.selectExpr("key", "start + low as start", "start + high as end"))
+        hot = pieces.where("hot").select(F.col("key").alias("text"), F.col("start").alias("offset"), "data")
+        inner = _spans_by_key(_repeated_spans(hot.select("data"), window, longer, bucket_anchors))
+        runs = settle(inner.select("key", F.inline(F.aggregate("spans", F.array().cast(_SPANS), _extend))))
+        placed = hot.select("text", "offset", digest(F.col("data")).alias("key")).join(runs, "key")
+        spans = spans.union(settle(placed.selectExpr("text", "offset + start AS start", "offset + end AS end")))
     return spans
 
 
 def _cut_out_spans(texts: list[bytes], spans: pa.Array) -> dict:
-    merged = [merge_spans([(span["start"], span["end"]) for span in own or []]) for own in spans.to_pylist()]
+    pairs = zip(*(edges.to_numpy().tolist() for edges in spans.flatten().flatten()))
+    merged = [merge_spans(list(islice(pairs, count or 0))) for count in spans.value_lengths().to_pylist()]
     return {"removed": merged, "kept": [b"".join(between_spans(text, own)) for text, own in zip(texts, merged)]}
 
 
@@ -133,12 +156,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_anchors:
     """
     if not 1 <= window <= 1 << 20:
         raise ValueError("the window must be from 1 byte to 1 MiB")
-    # The last two sizes are the window itself: a piece is then one window, and equal ones collapse.
-    sizes = [ceil(window / 6), ceil(window * 3 / 5), window, window]
+    sizes = [ceil(window / 6), ceil(window * 3 / 5), window]
     key, found = spare_name(docs, "text_key"), spare_name(docs, "found")
     with staging_scope():
         spans = _repeated_spans(docs.select(utf8().alias("data")), window, sizes, bucket_anchors)
-        by_text = settle_result(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end"))).toDF(key, found))
+        by_text = settle_result(_spans_by_key(spans).toDF(key, found))
     marked = docs.withColumn(key, digest(utf8())).join(by_text, key, "left")
     result = over_texts(_cut_out_spans, f"removed {_SPANS}, kept binary", utf8(), F.col(found))
     return with_fields(marked, result).drop(key, found)
