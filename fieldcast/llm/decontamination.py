@@ -1,8 +1,8 @@
 """Finding benchmark questions and answers in documents with an Aho-Corasick automaton.
 
 Texts are normalised to their words: A-Z in lower case, and ASCII punctuation, spaces and controls dropped.
-The automaton's alphabet is the benchmark's vocabulary, one symbol per word, so it needs one state per word
-of a window rather than per letter. Documents are scanned where they lie, without a shuffle.
+Each word is then spelled as its number in the benchmark's vocabulary, in three digits, so the automaton is
+small and a match's place gives its word at once. Documents are scanned where they lie, without a shuffle.
 """
 
 from collections import defaultdict
@@ -20,18 +20,20 @@ from fieldcast.llm.frames import settle, spare_name, with_fields
 from fieldcast.llm.text import Words, byte_set, merge_spans, over_texts, utf8
 
 WINDOW_WORDS = 10
-AUTOMATON_WORDS = 250_000
+AUTOMATON_WORDS = 100_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD_BYTES = byte_set(lambda byte: byte > 0x7F or chr(byte).isalnum())
 _PASSAGE_WINDOWS = 500
-# Words are spelled as the code points above the basic plane, of which there are a million.
-_FIRST_SYMBOL = 0x10000
-_MOST_AUTOMATON_WORDS = 500_000
+# The automaton searches a state's successors one by one, so its alphabet has to be small.
+_DIGITS, _BASE = 3, 80
+_MOST_AUTOMATON_WORDS = 250_000
 
 
 def _spell(numbers: np.ndarray) -> str:
-    return (numbers + _FIRST_SYMBOL).astype("<u4").tobytes().decode("utf-32-le")
+    """Each digit place has characters of its own, so no match can start inside a word. -1 spells no known word."""
+    digits = [numbers // _BASE**place % _BASE + place * _BASE for place in range(_DIGITS)]
+    return np.column_stack(digits).astype(np.uint8).tobytes().decode("latin-1")
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,10 @@ class _Windows:
         holders = defaultdict(set)
         for passage, first, last in zip(passages, words.first, words.first[1:]):
             for start in range(first, max(last - width, first) + 1):
-                holders[symbols[start : min(start + width, last)]].add(passage.item_id)
+                holders[symbols[_DIGITS * start : _DIGITS * min(start + width, last)]].add(passage.item_id)
         automaton = ahocorasick.Automaton()
         for window, items in holders.items():
-            automaton.add_word(window, (len(window), tuple(items - {None})))
+            automaton.add_word(window, (len(window) // _DIGITS, tuple(items - {None})))
         automaton.make_automaton()
         return cls(coded.dictionary, automaton)
 
@@ -62,8 +64,8 @@ class _Windows:
         if len(self.vocabulary):
             symbols = _spell(pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy())
             for (spans, items), first, last in zip(found, words.first, words.first[1:]):
-                for end, (length, holders) in self.automaton.iter(symbols[first:last]):
-                    spans.append((end + 1 - length, end + 1))
+                for end, (length, holders) in self.automaton.iter(symbols[_DIGITS * first : _DIGITS * last]):
+                    spans.append((end // _DIGITS + 1 - length, end // _DIGITS + 1))
                     items.update(holders)
         return found
 
@@ -130,7 +132,7 @@ def find_contamination(
     Adds `n_words`, `n_hit`, `item_ids` (sorted strings) and `hits`, the maximal runs of hit words, both in
     words and in code points of the original text, ends exclusive. Null and empty texts have no words.
 
-    The benchmark is measured first. Up to `automaton_words` words, about 1 KB of memory each, make one
+    The benchmark is measured first. Up to `automaton_words` words, about 3 KB of memory each, make one
     automaton and one scan. A larger benchmark is split and takes one scan per part, with the same result.
     """
     name = spare_name(docs, "findings")
