@@ -1,7 +1,11 @@
 """Finding and redacting secrets: known shapes by pattern, and all others by their randomness."""
 
 import re
+from collections.abc import Iterator
+from itertools import compress
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +17,22 @@ FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "[SECRET]"
 RANDOM_KIND = "random"
 
-_ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # Known shapes: a pattern whose only group is the secret, and the fewest characters of a secret.
 PATTERNS = {
-    "assign": (re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 6),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII), 6),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 _PART = re.compile(r"[A-Za-z0-9]{20,}")
 
 
-def _known_secrets(text: str) -> list[tuple]:
+def _known_secrets(text: str, present: set[re.Pattern]) -> list[tuple]:
     return [
         (kind, *match.span(1), None, None)
         for kind, (pattern, shortest) in PATTERNS.items()
+        if pattern in present
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
     ]
@@ -43,9 +48,9 @@ def _candidates(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, encoding) for start, end in spans if (encoding := infer_encoding(text[start:end]))]
 
 
-def _secrets(text: str, judge: RandomnessJudge, rate: float) -> list[tuple]:
-    found = _known_secrets(text)
-    if candidates := _candidates(text):
+def _secrets(text: str, present: set[re.Pattern], judge: RandomnessJudge, rate: float) -> list[tuple]:
+    found = _known_secrets(text, present)
+    if _TOKEN in present and (candidates := _candidates(text)):
         covered = bytearray(len(text))
         for _, start, end, *_ in found:
             covered[start:end] = b"\1" * (end - start)
@@ -57,16 +62,25 @@ def _secrets(text: str, judge: RandomnessJudge, rate: float) -> list[tuple]:
     return sorted(found, key=lambda secret: secret[1])
 
 
+def _scan(texts: list[bytes], judge: RandomnessJudge, rate: float) -> Iterator[tuple[str, list[tuple]]]:
+    """Each text with its secrets. Arrow's far faster matcher first tells which patterns occur in it at all."""
+    patterns, data = [_TOKEN, *(pattern for pattern, _ in PATTERNS.values())], pa.array(texts, pa.large_binary())
+    occurs = [pc.match_substring_regex(data, pattern.pattern).to_pylist() for pattern in patterns]
+    for raw, *flags in zip(texts, *occurs):
+        text = raw.decode(errors="replace")
+        yield text, _secrets(text, set(compress(patterns, flags)), judge, rate)
+
+
 def _list_secrets(texts: list[bytes], judge: RandomnessJudge, rate: float) -> dict:
-    return {"secrets": [_secrets(text.decode(errors="replace"), judge, rate) for text in texts]}
+    return {"secrets": [secrets for _, secrets in _scan(texts, judge, rate)]}
 
 
 def _blank_secrets(texts: list[bytes], judge: RandomnessJudge, rate: float, placeholder: str) -> dict:
-    def blank(text: str) -> str | None:
-        spans = merge_spans([secret[1:3] for secret in _secrets(text, judge, rate)])
+    def blank(text: str, secrets: list[tuple]) -> str | None:
+        spans = merge_spans([secret[1:3] for secret in secrets])
         return placeholder.join(between_spans(text, spans)) if spans else None
 
-    return {"redacted": [blank(text.decode(errors="replace")) for text in texts]}
+    return {"redacted": [blank(*scanned) for scanned in _scan(texts, judge, rate)]}
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
