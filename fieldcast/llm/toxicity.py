@@ -99,9 +99,9 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         winners = known.where((F.col("toxic") == toxic) & (ticket < per_class)).orderBy(ticket, "doc_id")
         drawn = drawn.unionByName(winners.limit(per_class).withColumn("share", F.lit(max(size / per_class, 1.0))))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("key", digest(utf8()))
-    spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "key")
-    distinct = spread.dropDuplicates(["key", "toxic"])
-    return settle(distinct.select(F.xxhash64("key", "toxic").alias("example"), "text", "toxic", "share"))
+    example = F.xxhash64("key", "toxic").alias("example")
+    distinct = texts.dropDuplicates(["key", "toxic"]).select(example, "text", "toxic", "share")
+    return settle(distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism, "example"))
 
 
 def _possible_terms(texts: list[bytes], matcher: Matcher) -> dict:
