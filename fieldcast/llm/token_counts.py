@@ -8,7 +8,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -98,14 +99,25 @@ def compile_tokenizer(path: str | None = None) -> CompiledTokenizer:
     return CompiledTokenizer(Splitter.of(_symbol_table()), MergeTransducer(_read_merges(definition["model"])), special)
 
 
-def _count_tokens(texts: list[bytes], tokenizer: CompiledTokenizer) -> dict:
-    return {"n_tokens": tokenizer.count(texts)}
+@dataclass(frozen=True)
+class _ByValue:
+    """Arrives as its `value`, classes included. Broadcasts use plain pickling, which would import them."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def _count_tokens(texts: list[bytes], tokenizer: Broadcast) -> dict:
+    return {"n_tokens": tokenizer.value.count(texts)}
 
 
 def token_count(text: str = "text", tokenizer_path: str | None = None) -> Column:
     """The number of tokens of a text column, without begin or end tokens; a special string in it is one token."""
     data = F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
-    tokenizer = compile_tokenizer(tokenizer_path)
+    # A worker keeps a broadcast from task to task, and with it the transitions that it has compiled.
+    tokenizer = SparkSession.active().sparkContext.broadcast(_ByValue(compile_tokenizer(tokenizer_path)))
     return over_texts(_count_tokens, "n_tokens bigint", data, slice_bytes=_SLICE_BYTES, tokenizer=tokenizer)["n_tokens"]
 
 

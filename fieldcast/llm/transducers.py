@@ -1,6 +1,7 @@
 """A byte-level BPE tokenizer as two deterministic transducers: one splits words, the other counts their tokens."""
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
@@ -16,7 +17,8 @@ LETTERS, DIGITS, OTHERS, BLANKS, LED, BETWEEN, ONE_TO_GO, TWO_TO_GO = STATES = r
 _OPENS = (LETTERS, DIGITS, OTHERS, BLANKS, LED, BETWEEN, ONE_TO_GO, TWO_TO_GO, BETWEEN)
 _CONTRACTIONS = {SHORT_QUOTE: (b"s", b"t", b"m", b"d"), LONG_QUOTE: (b"re", b"ve", b"ll")}
 _CHUNK_BYTES = 64
-_MOST_TRANSITIONS = 250_000
+_MOST_TRANSITIONS = 600_000
+_MOST_WORDS, _LONGEST_KEPT_WORD = 300_000, 32
 _NEVER = 1 << 62
 
 
@@ -98,28 +100,36 @@ class MergeTransducer:
     """Reads a word byte by byte; each transition carries the change that it makes to the token count.
 
     Every prefix of a word has exactly one last token that merging would leave apart from the token before it.
-    A state therefore lists the places where a token may have begun, each as the bytes since, the token before
-    and the count there relative to now. Transitions are compiled on first use, because text reaches a small
-    share of them, and the table starts afresh when it is full.
+    A state therefore lists the places where a token may have begun, each as the trie node of the bytes since, the
+    token before and the count there relative to now.
+
+    Transitions are compiled on first use, because text reaches a small share of them, and a short word's
+    transitions are also kept composed into one. Both tables start afresh when they are full.
     """
 
     def __init__(self, merges: list[tuple[bytes, bytes]], most_transitions: int = _MOST_TRANSITIONS) -> None:
-        self._tokens = {bytes([byte]): byte for byte in range(256)}
+        tokens = {bytes([byte]): byte for byte in range(256)}
         self._parts: list[tuple[int, ...]] = [()] * 256
         self._merged: dict[tuple[int, int], int] = {}
         for left, right in merges:
-            if left not in self._tokens or right not in self._tokens or left + right in self._tokens:
+            if left not in tokens or right not in tokens or left + right in tokens:
                 raise ValueError("each merge must join two earlier tokens into a new one")
-            pair = self._tokens[left], self._tokens[right]
+            pair = tokens[left], tokens[right]
             if not self._stay_apart(*pair):
                 raise ValueError("each merge must be reachable through the earlier ones")
-            self._tokens[left + right] = self._merged[pair] = len(self._parts)
+            tokens[left + right] = self._merged[pair] = len(self._parts)
             self._parts.append(pair)
-        self._beginnings = {token[:size] for token in self._tokens for size in range(1, len(token))}
+        beginnings = sorted({token[:size] for token in tokens for size in range(len(token))})
+        nodes = {beginning: 256 * number for number, beginning in enumerate(beginnings)}
+        # A node plus a byte gives the next node, if longer tokens begin so, and the token that ends there, if any.
+        self._trie = {
+            nodes[path[:-1]] + path[-1]: (nodes.get(path), tokens.get(path)) for path in nodes | tokens if path
+        }
         self._most_transitions = most_transitions
         self._transitions: dict[int, tuple[int, int]] = {}
-        self._states: list[tuple] = [((b"", None, 0),)]
+        self._states: list[tuple] = [(0, None, 0)]
         self._rows: dict[tuple, int] = {}
+        self._words: dict[bytes, int] = {}
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, latest first, and see whether a merge across them would have come sooner."""
@@ -147,20 +157,27 @@ class MergeTransducer:
             self._rows.clear()
             del self._states[1:]
             row = self._row(state)
-        grown = [(since + bytes([byte]), before, count) for since, before, count in state]
-        last, emitted = next(
-            (self._tokens[since], count + 1)
-            for since, before, count in grown
-            if since in self._tokens and (before is None or self._stay_apart(before, self._tokens[since]))
-        )
-        still_open = [(since, before, count - emitted) for since, before, count in grown if since in self._beginnings]
-        self._transitions[row + byte] = transition = self._row((*still_open, (b"", last, 0))), emitted
+        last, still_open = None, []
+        for node, before, count in batched(state, 3):
+            node, token = self._trie.get(node + byte, (None, None))
+            if last is None and token is not None and (before is None or self._stay_apart(before, token)):
+                last, emitted = token, count + 1
+            if node:
+                still_open += node, before, count
+        still_open[2::3] = [count - emitted for count in still_open[2::3]]
+        self._transitions[row + byte] = transition = self._row((*still_open, 0, last, 0)), emitted
         return transition
 
     def count(self, word: bytes) -> int:
         """The number of tokens that byte-pair merging leaves of `word`."""
-        row, tokens, known = 0, 0, self._transitions.get
+        if tokens := self._words.get(word, 0):
+            return tokens
+        row, known = 0, self._transitions.get
         for byte in word:
             row, emitted = known(row + byte) or self._compile(row, byte)
             tokens += emitted
+        if len(word) <= _LONGEST_KEPT_WORD:
+            if len(self._words) >= _MOST_WORDS:
+                self._words.clear()
+            self._words[word] = tokens
         return tokens
