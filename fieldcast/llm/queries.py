@@ -73,7 +73,7 @@ def learn_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, the terms behind them, and whether its label was held out."""
+    """Each document's toxicity score and class, the terms behind them, and whether its label was held out."""
     docs = read(spark, data_dir)
     predicted = (F.col("score") >= REJECTION_SCORE).cast("int").alias("predicted")
     terms = F.array_join("terms", ",").alias("terms")
