@@ -138,8 +138,9 @@ def _visits(postings: DataFrame, tiles: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Tiles:
-    """The sets that share a signature with another, each with its `tile` and those `signatures`."""
+    """Sets, and the `homes` of those that share a signature with another: their `tile` and those `signatures`."""
 
+    sets: DataFrame
     homes: DataFrame
     percent: int
     tile_shingles: int
@@ -159,7 +160,8 @@ class _Tiles:
             F.ceil(length * F.col("size") / tile_shingles),
         )
         tile = F.pmod(F.xxhash64("longest.signature", F.pmod(F.xxhash64("node"), shares)), F.lit(tiles))
-        return cls(settle(sets.join(listed, "node").withColumn("tile", tile).drop("longest")), percent, tile_shingles)
+        homes = sets.join(listed, "node").select("node", "size", tile.alias("tile"), "signatures")
+        return cls(sets, settle(homes), percent, tile_shingles)
 
     @property
     def postings(self) -> DataFrame:
@@ -192,11 +194,13 @@ class _Tiles:
         return _visits(outsiders, F.array_union(_lower_tiles(), F.array_remove("largest.tiles", F.col("tile"))))
 
     def link(self, visits: DataFrame) -> DataFrame:
-        """Verify the candidates. A tile with many visitors is repeated, and they are dealt among the repeats."""
-        columns = ["node", "size", "copies", "shingles"]
-        travellers = settle(self.homes.select(*columns).join(visits, "node"))
-        visitors = travellers.select(*columns, F.explode("tiles").alias("tile"), F.lit(False).alias("resident"))
-        present = self.homes.select(*columns, "tile", F.lit(True).alias("resident")).unionByName(visitors)
+        """Verify the candidates. A tile with many visitors is repeated, and they are dealt among the repeats.
+
+        Places are planned from sizes alone, and the shingles join them last.
+        """
+        travellers = self.homes.join(visits, "node")
+        visitors = travellers.select("node", "size", F.explode("tiles").alias("tile"), F.lit(False).alias("resident"))
+        present = settle(visitors).union(self.homes.select("node", "size", "tile", F.lit(True)))
         housed = F.sum(F.when(F.col("resident"), F.col("size")))
         repeats = F.ceil(F.sum("size") / (housed + F.greatest(housed, F.lit(self.tile_shingles // 32))))
         dealt = present.join(settle(present.groupBy("tile").agg(repeats.alias("repeats"))), "tile")
@@ -204,7 +208,7 @@ class _Tiles:
         dealt = dealt.withColumn("repeat", F.explode(F.when(F.col("resident"), every).otherwise(one)))
         dealt = dealt.withColumn("probes", ~F.col("resident") | (F.col("repeat") == 0))
         percent = self.percent
-        found = dealt.groupBy("tile", "repeat").applyInArrow(
+        found = dealt.drop("size").join(self.sets, "node").groupBy("tile", "repeat").applyInArrow(
             lambda tile: _link_tile(tile, percent), "node bigint, root bigint, links bigint"
         )
         return settle(found)
