@@ -52,18 +52,18 @@ class MinHasher:
         return pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, self.bands), keys)
 
 
-def _fingerprints(texts: list[bytes], hasher: MinHasher) -> dict:
-    signatures = hasher.signatures(Shingles.of(texts, hasher.similarity.words))
-    return {"fingerprint": [signature.tobytes().hex() for signature in signatures.astype(">u4")]}
+def _fingerprints(texts: list[bytes], *more: pa.Array, names: list[str], hasher: MinHasher) -> dict:
+    def printed(column: list[bytes]) -> list[str]:
+        signatures = hasher.signatures(Shingles.of(column, hasher.similarity.words))
+        return [signature.tobytes().hex() for signature in signatures.astype(">u4")]
 
+    return dict(zip(names, map(printed, [texts, *(column.to_pylist() for column in more)])))
 
-def _agreement(left: list[bytes], right: pa.Array) -> dict:
-    def share(one: bytes, other: bytes) -> float | None:
-        if not one or len(one) != len(other):
-            return None
-        return np.mean(np.frombuffer(one, f"S{_HEX_DIGITS}") == np.frombuffer(other, f"S{_HEX_DIGITS}"))
 
-    return {"likeness": list(map(share, left, right.to_pylist()))}
+def fingerprints(texts: dict[str, str], hasher: MinHasher = MinHasher()) -> Column:
+    """A struct with the `fingerprint` of each text column in `texts` under its key, from one Python worker."""
+    fields = ", ".join(f"`{name}` string" for name in texts)
+    return over_texts(_fingerprints, fields, *map(utf8, texts.values()), names=list(texts), hasher=hasher)
 
 
 def fingerprint(text: str = "text", hasher: MinHasher = MinHasher()) -> Column:
@@ -71,7 +71,7 @@ def fingerprint(text: str = "text", hasher: MinHasher = MinHasher()) -> Column:
 
     Equal texts have equal fingerprints. That of a null, empty or blank text is all `f`.
     """
-    return over_texts(_fingerprints, "fingerprint string", utf8(text), hasher=hasher)["fingerprint"]
+    return fingerprints({"fingerprint": text}, hasher)["fingerprint"]
 
 
 def likeness(left: str, right: str) -> Column:
@@ -79,7 +79,14 @@ def likeness(left: str, right: str) -> Column:
 
     It is null if either is null or their lengths differ.
     """
-    return over_texts(_agreement, "likeness double", utf8(left), utf8(right))["likeness"]
+
+    def agrees(start: Column) -> Column:
+        one, other = (F.substring(F.col(name).cast("binary"), start, _HEX_DIGITS) for name in (left, right))
+        return one == other
+
+    length = F.length(left)
+    agreeing = F.size(F.filter(F.sequence(F.lit(1), length, F.lit(_HEX_DIGITS)), agrees))
+    return F.when((length > 0) & (length == F.length(right)), agreeing * _HEX_DIGITS / length)
 
 
 @staging_scope()

@@ -20,13 +20,11 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
-def over_texts(
-    describe: Callable[..., dict], fields: str, data: Column, *more: Column, slice_bytes: int = SLICE_BYTES, **options
-) -> Column:
+def over_texts(describe: Callable[..., dict], fields: str, data: Column, *more: Column, **options) -> Column:
     """A struct of `fields`, computed in tasks by `describe(texts, *more, **options)`.
 
     `describe` gets a list of the byte strings in `data`, and the same rows of `more` as Arrow arrays. It
-    returns one array per field. It is given about `slice_bytes` at a time, or one text if that is longer,
+    returns one array per field. It is given about `SLICE_BYTES` at a time, or one text if that is longer,
     so its memory does not depend on the size of Spark's batches.
     """
     struct = StructType.fromDDL(fields)
@@ -35,8 +33,9 @@ def over_texts(
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
-            filled = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-            for start, end in pairwise([*run_starts(filled // slice_bytes), len(texts)]):
+            sizes = (pc.binary_length(column).to_numpy() for column in (texts, *others) if column.type == texts.type)
+            filled = np.cumsum(sum(sizes) + 1, dtype=np.int64)
+            for start, end in pairwise([*run_starts(filled // SLICE_BYTES), len(texts)]):
                 found = describe(texts[start:end].to_pylist(), *(other[start:end] for other in others), **options)
                 yield pa.RecordBatch.from_pydict(found, schema).to_struct_array()
 

@@ -19,7 +19,6 @@ from fieldcast.llm.transducers import END_MARK, SPECIAL_MARK, MergeTransducer, S
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 << 20
 # Unicode has no letters, digits or white space from here on.
 _CLASSED_CODE_POINTS = 0x40000
 _PROBED_AT_ONCE = 0x800
@@ -118,7 +117,7 @@ def token_count(text: str = "text", tokenizer_path: str | None = None) -> Column
     data = F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
     # A worker keeps a broadcast from task to task, and with it the transitions that it has compiled.
     tokenizer = SparkSession.active().sparkContext.broadcast(_ByValue(compile_tokenizer(tokenizer_path)))
-    return over_texts(_count_tokens, "n_tokens bigint", data, slice_bytes=_SLICE_BYTES, tokenizer=tokenizer)["n_tokens"]
+    return over_texts(_count_tokens, "n_tokens bigint", data, tokenizer=tokenizer)["n_tokens"]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
