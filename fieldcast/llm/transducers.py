@@ -18,7 +18,7 @@ _OPENS = (LETTERS, DIGITS, OTHERS, BLANKS, LED, BETWEEN, ONE_TO_GO, TWO_TO_GO, B
 _CONTRACTIONS = {SHORT_QUOTE: (b"s", b"t", b"m", b"d"), LONG_QUOTE: (b"re", b"ve", b"ll")}
 _CHUNK_BYTES = 64
 _MOST_TRANSITIONS = 600_000
-_MOST_WORDS, _LONGEST_KEPT_WORD = 300_000, 32
+_MOST_WORDS, _LONGEST_KEPT_WORD = 150_000, 32
 _NEVER = 1 << 62
 
 
