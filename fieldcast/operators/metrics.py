@@ -11,6 +11,7 @@ from fieldcast.operators.small import literal_table
 
 MACRO, WEIGHTED = "macro_avg", "weighted_avg"
 _CLASS_SCORES = ("precision", "recall", "f1")
+_CELL = ("actual_class", "predicted_class")
 
 
 def rmse(actual: Column, predicted: Column) -> Column:
@@ -49,32 +50,36 @@ def mark_best_forecasts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scores.withColumns({"best_rmse": is_best(-F.col("rmse"), by), "best_r2": is_best(F.col("r2"), by)})
 
 
-def confusion_matrix(predictions: DataFrame, actual: str, predicted: str, labels: Sequence[str]) -> DataFrame:
-    """One row per pair of `labels`, with their places in that list and a count that may be 0."""
-    cell = ["actual_class", "predicted_class"]
+def confusion_counts(predictions: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """The number `n` of rows per group, `actual_class` and `predicted_class`. All class scores derive from it."""
+    cell = F.col(actual).alias("actual_class"), F.col(predicted).alias("predicted_class")
+    return predictions.groupBy(*by, *cell).agg(F.count("*").alias("n"))
+
+
+def confusion_matrix(cells: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """From `confusion_counts`, one row per pair of `labels`, with their places there and a count that may be 0."""
     grid = literal_table(
-        predictions.sparkSession,
+        cells.sparkSession,
         [(*pair, 0) for pair in product(labels, labels)],
-        "actual_class string, predicted_class string, n int",
+        "actual_class string, predicted_class string, n bigint",
     )
-    hits = predictions.where(F.col(actual).isin(*labels) & F.col(predicted).isin(*labels))
-    counts = grid.union(hits.select(actual, predicted, F.lit(1))).groupBy(cell).agg(F.sum("n").alias("n_rows"))
+    hits = cells.where(F.col("actual_class").isin(*labels) & F.col("predicted_class").isin(*labels))
+    counts = grid.union(hits.select(grid.columns)).groupBy(*_CELL).agg(F.sum("n").alias("n_rows"))
     places = [
         (F.array_position(F.lit(list(labels)), F.col(f"{side}_class")) - 1).cast("int").alias(f"{side}_order")
         for side in ("actual", "predicted")
     ]
-    return counts.select(*cell, *places, "n_rows")
+    return counts.select(*_CELL, *places, "n_rows")
 
 
 def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def _per_class(predictions: DataFrame, actual: str, predicted: str, by: Sequence[str]) -> DataFrame:
+def _per_class(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every cell of the confusion matrix counts towards its actual and its predicted class."""
-    cells = predictions.groupBy(*by, actual, predicted).agg(F.count("*").alias("n"))
-    sides = cells.withColumn("label", F.explode(F.array_distinct(F.array(actual, predicted))))
-    is_actual, is_predicted = F.col(actual) == F.col("label"), F.col(predicted) == F.col("label")
+    sides = cells.withColumn("label", F.explode(F.array_distinct(F.array(*_CELL))))
+    is_actual, is_predicted = (F.col(side) == F.col("label") for side in _CELL)
     conditions = {"support": is_actual, "claimed": is_predicted, "right": is_actual & is_predicted}
     counts = sides.groupBy(*by, "label").agg(
         *[F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name) for name, condition in conditions.items()]
@@ -97,8 +102,8 @@ def _accuracy() -> Column:
     return F.try_divide(F.sum("right"), F.sum("support")).alias("accuracy")
 
 
-def class_report(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """Precision, recall, F1 and support per class, their plain and weighted averages, and the accuracy."""
+def class_report(cells: DataFrame) -> DataFrame:
+    """From `confusion_counts`, precision, recall, F1 and support per class, their two averages, and the accuracy."""
     averages = [
         F.struct(
             F.lit(label).alias("label"),
@@ -108,14 +113,14 @@ def class_report(predictions: DataFrame, actual: str, predicted: str) -> DataFra
         for label, average in ((MACRO, F.avg), (WEIGHTED, _by_support))
     ]
     lines = F.concat(F.collect_list(F.struct("label", *_CLASS_SCORES, "support")), F.array(*averages))
-    report = _per_class(predictions, actual, predicted, ()).agg(lines.alias("lines"), _accuracy())
+    report = _per_class(cells, ()).agg(lines.alias("lines"), _accuracy())
     return report.where(F.col("accuracy").isNotNull()).select(F.inline("lines"), "accuracy")
 
 
-def classification_metrics(predictions: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """Accuracy, macro F1 and support-weighted F1 for each group that has rows."""
+def classification_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From `confusion_counts`, accuracy, macro F1 and support-weighted F1 for each group that has rows."""
     scores = (
-        _per_class(predictions, actual, predicted, by)
+        _per_class(cells, by)
         .groupBy(*by)
         .agg(
             F.sum("support").alias("n_rows"),

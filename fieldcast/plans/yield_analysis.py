@@ -9,7 +9,7 @@ from fieldcast.crops.yields import CLASS_CUTS, CLASS_HEADINGS, CROP_KEY
 from fieldcast.functions.agronomy import YIELD_CLASSES, crop_category
 from fieldcast.functions.numeric import correlation, percent, round_even
 from fieldcast.operators.distribution import box_statistics, stack_measures
-from fieldcast.operators.metrics import class_report, confusion_matrix
+from fieldcast.operators.metrics import class_report, confusion_counts, confusion_matrix
 from fieldcast.operators.profile import column_report, crosstab, value_counts
 from fieldcast.sources.outputs import new_run
 from fieldcast.sources.storage import stage, staging_scope
@@ -110,13 +110,13 @@ def yield_feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of "same class as last year", which shows how crops move between classes."""
     guesses = yields.same_class_as_last_year(yields.classified_yields(_wide(spark, data_dir)))
-    return confusion_matrix(guesses, "yield_class", "predicted_class", YIELD_CLASSES)
+    return confusion_matrix(confusion_counts(guesses, "yield_class", "predicted_class"), YIELD_CLASSES)
 
 
 def yield_baseline_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy of "same class as last year", the yardstick for trained classifiers."""
     guesses = yields.same_class_as_last_year(yields.classified_yields(_wide(spark, data_dir)))
-    return class_report(guesses, "yield_class", "predicted_class")
+    return class_report(confusion_counts(guesses, "yield_class", "predicted_class"))
 
 
 def climate_yield_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
