@@ -1,6 +1,7 @@
 """MinHash fingerprints, and near duplicates found through their bands and verified exactly."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +54,12 @@ class MinHasher:
 
 
 def _fingerprints(texts: list[bytes], *more: pa.Array, names: list[str], hasher: MinHasher) -> dict:
-    def printed(column: list[bytes]) -> list[str]:
-        signatures = hasher.signatures(Shingles.of(column, hasher.similarity.words))
-        return [signature.tobytes().hex() for signature in signatures.astype(">u4")]
-
-    return dict(zip(names, map(printed, [texts, *(column.to_pylist() for column in more)])))
+    """A text that occurs in several rows or columns of the slice is hashed once."""
+    columns = [texts, *(column.to_pylist() for column in more)]
+    distinct = list(dict.fromkeys(chain.from_iterable(columns)))
+    signatures = hasher.signatures(Shingles.of(distinct, hasher.similarity.words)).astype(">u4", order="C")
+    printed = {text: signature.tobytes().hex() for text, signature in zip(distinct, signatures)}
+    return {name: [printed[text] for text in column] for name, column in zip(names, columns)}
 
 
 def fingerprints(texts: dict[str, str], hasher: MinHasher = MinHasher()) -> Column:
