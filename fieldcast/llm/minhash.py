@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldcast.llm.frames import settle
 from fieldcast.llm.linking import TILE_SHINGLES, Corpus, connect
 from fieldcast.llm.shingles import Shingles, Similarity
-from fieldcast.llm.text import over_texts, utf8
+from fieldcast.llm.text import over_texts, slices, utf8
 from fieldcast.sources.storage import staging_scope
 
 _HEX_DIGITS = 8
@@ -54,11 +54,13 @@ class MinHasher:
 
 
 def _fingerprints(texts: list[bytes], *more: pa.Array, names: list[str], hasher: MinHasher) -> dict:
-    """A text that occurs in several rows or columns of the slice is hashed once."""
+    """A text that occurs in several rows or columns is hashed once, and no two long texts at the same time."""
     columns = [texts, *(column.to_pylist() for column in more)]
-    distinct = list(dict.fromkeys(chain.from_iterable(columns)))
-    signatures = hasher.signatures(Shingles.of(distinct, hasher.similarity.words)).astype(">u4", order="C")
-    printed = {text: signature.tobytes().hex() for text, signature in zip(distinct, signatures)}
+    distinct, printed = list(dict.fromkeys(chain.from_iterable(columns))), {}
+    for start, end in slices([len(text) for text in distinct]):
+        part = distinct[start:end]
+        signatures = hasher.signatures(Shingles.of(part, hasher.similarity.words)).astype(">u4", order="C")
+        printed |= {text: signature.tobytes().hex() for text, signature in zip(part, signatures)}
     return {name: [printed[text] for text in column] for name, column in zip(names, columns)}
 
 

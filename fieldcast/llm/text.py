@@ -34,8 +34,7 @@ def over_texts(describe: Callable[..., dict], fields: str, data: Column, *more:
         for batch in batches:
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
             sizes = (pc.binary_length(column).to_numpy() for column in (texts, *others) if column.type == texts.type)
-            filled = np.cumsum(sum(sizes) + 1, dtype=np.int64)
-            for start, end in pairwise([*run_starts(filled // SLICE_BYTES), len(texts)]):
+            for start, end in slices(sum(sizes)):
                 found = describe(texts[start:end].to_pylist(), *(other[start:end] for other in others), **options)
                 yield pa.RecordBatch.from_pydict(found, schema).to_struct_array()
 
@@ -44,6 +43,12 @@ def over_texts(describe: Callable[..., dict], fields: str, data: Column, *more:
     return F.arrow_udf(run, struct).asNondeterministic()(data, *more)
 
 
+def slices(sizes: Sequence[int] | np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut items of `sizes` bytes into ranges (start, end) that hold under `SLICE_BYTES` after their first item."""
+    filled = np.cumsum(np.asarray(sizes, np.int64) + 1)
+    return pairwise([*run_starts(filled // SLICE_BYTES), len(sizes)])
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive items starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,16 +1,19 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
-from fieldcast.llm import linking
+from fieldcast.llm import linking, minhash
 from fieldcast.llm.components import connected_components
 from fieldcast.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, jaccard_join
 from fieldcast.llm.minhash import fingerprint, likeness, near_duplicates
 from fieldcast.llm.queries import similarity_components
 from fieldcast.llm.query_sql import SIMILARITY_COMPONENTS
-from fieldcast.llm.shingles import Similarity
+from fieldcast.llm.shingles import Shingles, Similarity
+from fieldcast.llm.text import SLICE_BYTES
 from fieldcast.operators.lookup import BROADCAST_BYTES_SETTING
 from fieldcast.operators.small import literal_table
 from tests.llm import corpora
@@ -143,6 +146,17 @@ def test_fingerprints_estimate_jaccard_similarity(spark):
         assert estimate == pytest.approx(exact, abs=4 * (exact * (1 - exact) / 130) ** 0.5)
 
 
+def test_long_texts_in_several_columns_are_hashed_once_and_one_at_a_time():
+    def printed(texts, *more):
+        return minhash._fingerprints(texts, *map(pa.array, more), names=["one", "other"], hasher=minhash.MinHasher())
+
+    texts = [b"a " * SLICE_BYTES, b"", b"b c " * SLICE_BYTES, b"short"]
+    alone = [printed([text])["one"][0] for text in texts]
+    with patch.object(Shingles, "of", wraps=Shingles.of) as shingled:
+        assert printed(texts, texts[::-1]) == {"one": alone, "other": alone[::-1]}
+    assert [call.args[0] for call in shingled.call_args_list] == [texts[:2], texts[2:]]
+
+
 def test_the_report_equals_its_sql(spark, sample_dir):
     expected = corpora.from_sql(SIMILARITY_COMPONENTS, sample_dir)
     assert corpora.in_id_order(similarity_components(spark, sample_dir)) == expected
