@@ -3,10 +3,12 @@
 A token is tested against the smallest common encoding that can spell it. Passing the tests is weak evidence
 when the token is short, so the pass is weighed against decoys: simulated ordinary tokens of the same length
 and encoding. The share of decoys that look at least as random is the p-value of "this is no secret".
+Chances too small for the decoys to show come from a likelihood ratio, which keeps falling with the token's length.
 """
 
 import math
 import string
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,11 +29,15 @@ ENCODINGS = {
 REJECTION_LEVEL = 0.001
 
 _DECOYS = 4000
-# Power only grows with length, so longer tokens are safely held against decoys of this length.
+# Power only grows with length, so longer tokens are safely ranked among decoys of this length.
 _LONGEST_DECOY = 64
 # Ordinary tokens mostly stay in one class of characters, and use them as unevenly as written language does.
 _DECOY_CLASS_DRAWS = 0.25
 _DECOY_ZIPF_POWER = 0.7
+# How often a to z occur in 1,000 letters of English.
+_LETTER_RATES = (82, 15, 28, 43, 127, 22, 20, 61, 70, 1.5, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 1.5, 20, 1)
+# How often a digit, a capital, a small letter and a sign (columns) follow each of these (rows) in a name.
+_NAME_STEPS = ((40, 30, 15, 15), (2, 18, 75, 5), (2, 20, 73, 5), (5, 40, 50, 5))
 
 
 def infer_encoding(token: str) -> str | None:
@@ -93,6 +99,13 @@ def q_values(p_values: Sequence[float]) -> np.ndarray:
     return np.minimum.accumulate(scaled[::-1])[::-1][np.argsort(order)]
 
 
+def q_values_by_encoding(p_values: Sequence[float], encodings: Sequence[str]) -> np.ndarray:
+    """`q_values`, weighted so that each encoding has an equal part of the rate, however many tokens it spells."""
+    counts = Counter(encodings)
+    weights = np.array([len(encodings) / (len(counts) * counts[encoding]) for encoding in encodings])
+    return np.minimum(q_values(np.where(np.less(p_values, 1), p_values / weights, 1)), 1)
+
+
 def _decoys(encoding: str, length: int) -> np.ndarray:
     sizes = np.array([len(kind) for kind in ENCODINGS[encoding]])
     random, shape = np.random.default_rng([length, *sizes]), (_DECOYS, length)
@@ -106,6 +119,48 @@ def _decoys(encoding: str, length: int) -> np.ndarray:
     return np.choose(classes, choices)
 
 
+def _log_odds_of_decoy(symbols: np.ndarray, encoding: str) -> float:
+    """Log-likelihood ratio of a decoy to a random string. A Polya urn that repeats as often replaces the favourites."""
+    sizes = np.array([len(kind) for kind in ENCODINGS[encoding]])
+    classes = np.repeat(np.arange(len(sizes)), sizes)[symbols]
+    stays = (classes[1:] == classes[:-1]) * sizes.sum() / sizes[classes[1:]]
+    odds = np.log(_DECOY_CLASS_DRAWS + (1 - _DECOY_CLASS_DRAWS) * stays).sum()
+    for counts in np.split(np.bincount(symbols, minlength=sizes.sum()), np.cumsum(sizes)[:-1]):
+        size, drawn = len(counts), counts.sum()
+        favour = np.arange(1, size + 1) ** -_DECOY_ZIPF_POWER
+        repeats = (favour**2).sum() / favour.sum() ** 2
+        prior = (1 - repeats) / (size * repeats - 1)
+        odds += drawn * math.log(size) + math.lgamma(size * prior) - math.lgamma(size * prior + drawn)
+        odds += sum(math.lgamma(prior + count) for count in counts.tolist()) - size * math.lgamma(prior)
+    return odds
+
+
+def _log_odds_of_name(symbols: np.ndarray, encoding: str) -> float:
+    """Log-likelihood ratio of a name to a random string. Names of short words change class more than decoys do."""
+    kinds, shares = [], []
+    for characters in ENCODINGS[encoding]:
+        rates = np.array(_LETTER_RATES[: len(characters)]) if characters.isalpha() else np.ones(len(characters))
+        kinds += [[characters.isdigit(), characters.isupper(), characters.islower(), True].index(True)] * len(rates)
+        shares.append(rates / rates.sum())
+    steps = np.array(_NAME_STEPS)[:, kinds] * np.concatenate(shares)
+    steps /= steps.mean(axis=1, keepdims=True)
+    return np.log(steps[np.array(kinds)[symbols[:-1]], symbols[1:]]).sum()
+
+
+def likelihood_bound(symbols: np.ndarray, encoding: str) -> float:
+    """A p-value without a floor: at most 1 in x decoys or names is x times likelier to be random (Markov).
+
+    The decoys' tail is thinner still by the peak density of their log-likelihood ratio (Bahadur and Rao),
+    here taken as normal with the variance that the changes of class alone give it.
+    """
+    sizes = np.array([len(kind) for kind in ENCODINGS[encoding]])
+    shares = sizes / sizes.sum()
+    gains = np.log1p((1 / _DECOY_CLASS_DRAWS - 1) / shares)
+    variance = (len(symbols) - 1) * (shares**2 @ gains**2 - (shares**2 @ gains) ** 2)
+    decoy_tail = _log_odds_of_decoy(symbols, encoding) - math.log(2 * math.pi * variance) / 2
+    return math.exp(min(max(decoy_tail, _log_odds_of_name(symbols, encoding)), 0))
+
+
 class RandomnessJudge:
     """Tests tokens, simulating the decoys of each encoding and length when it first needs them."""
 
@@ -113,12 +168,18 @@ class RandomnessJudge:
         self._decoy_results: dict[tuple[str, int], np.ndarray] = {}
 
     def p_ordinary(self, token: str, encoding: str) -> float:
-        """The chance that an ordinary token looks as random as this one; 1 if the battery rejects it."""
+        """The chance that an ordinary token looks as random as this one.
+
+        It is 1 if the battery rejects the token, or if, at the same level, it is too like a name to be random.
+        """
         alphabet = "".join(ENCODINGS[encoding]).encode()
         numbers = token.encode().translate(bytes.maketrans(alphabet, bytes(range(len(alphabet)))))
-        result = battery(np.frombuffer(numbers, np.uint8)[None, :], encoding)[0]
-        if result < REJECTION_LEVEL:
+        symbols = np.frombuffer(numbers, np.uint8)
+        result = battery(symbols[None, :], encoding)[0]
+        if result < REJECTION_LEVEL or _log_odds_of_name(symbols, encoding) > -math.log(REJECTION_LEVEL):
             return 1.0
+        if (bound := likelihood_bound(symbols, encoding)) < 1 / (1 + _DECOYS):
+            return bound
         kind = encoding, min(len(token), _LONGEST_DECOY)
         if kind not in self._decoy_results:
             self._decoy_results[kind] = np.sort(battery(_decoys(*kind), encoding))

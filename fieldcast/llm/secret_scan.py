@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.frames import spare_name, with_fields
-from fieldcast.llm.randomness import RandomnessJudge, infer_encoding, q_values
+from fieldcast.llm.randomness import RandomnessJudge, infer_encoding, q_values_by_encoding
 from fieldcast.llm.text import between_spans, merge_spans, over_texts, utf8
 
 FALSE_DISCOVERY_RATE = 0.05
@@ -54,8 +54,11 @@ def _secrets(text: str, present: set[re.Pattern], judge: RandomnessJudge, rate:
         covered = bytearray(len(text))
         for _, start, end, *_ in found:
             covered[start:end] = b"\1" * (end - start)
-        p_values = [judge.p_ordinary(text[start:end], encoding) for start, end, encoding in candidates]
-        for (start, end, encoding), q_value in zip(candidates, q_values(p_values)):
+        encodings = {text[start:end]: encoding for start, end, encoding in candidates}
+        p_values = [judge.p_ordinary(token, encoding) for token, encoding in encodings.items()]
+        q_values = dict(zip(encodings, q_values_by_encoding(p_values, list(encodings.values()))))
+        for start, end, encoding in candidates:
+            q_value = q_values[text[start:end]]
             if q_value <= rate and covered.find(0, start, end) >= 0:
                 covered[start:end] = b"\1" * (end - start)
                 found.append((RANDOM_KIND, start, end, encoding, q_value))
@@ -88,7 +91,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     The kinds in `PATTERNS` are always reported; the span of an assignment is its value. Every token of
     20 characters or more also takes the chi-squared, runs and serial-correlation tests for its encoding.
-    Those that stand at `false_discovery_rate` among the document's tokens, given their lengths, and that
+    Those that stand at `false_discovery_rate` among the document's distinct tokens, given their lengths, and that
     no other span covers, are of kind `random` and carry their `encoding` and `q_value`.
 
     A document is judged alone and needs no shuffle. Null and empty texts have no secrets.

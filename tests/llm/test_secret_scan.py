@@ -1,6 +1,7 @@
 """Every credential in these tests is made up or drawn at random."""
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -53,6 +54,38 @@ def test_random_tokens_are_found_in_every_encoding_and_names_are_not(spark):
     assert not any(found[-7:])
 
 
+@pytest.mark.parametrize("encoding", ["base32", "base62", "base64"])
+def test_one_key_among_thousands_of_identifiers_is_found_and_redacted(spark, encoding):
+    # The key and the identifiers are made up for the test.
+    key = "".join(random.Random(4).choices("".join(randomness.ENCODINGS[encoding]), k=40))
+    words = "Abstract Singleton Proxy Factory Bean Get User By Id".split()
+    names = ["".join(parts) for parts in itertools.permutations(words, 5)][::2]
+    texts = [" ".join([*around, key, *around]) for around in (names, names[:1] * 3000)]
+    assert secrets_of(spark, texts) == [[("random", key)]] * 2
+    redacted = corpora.in_id_order(redact_secrets(corpora.documents(spark, texts)))
+    assert [row.text for row in redacted] == [text.replace(key, "[SECRET]") for text in texts]
+
+
+def test_repeats_count_once_and_are_all_reported(spark):
+    key, name = "q7Zk2XfB9wLr4TnV0cYh", "AbstractSingletonProxyFactoryBean "  # Made up for the test.
+    docs = corpora.documents(spark, [f"{name}{key}", f"{key} {name * 500}{key}"])
+    once, twice = ([secret.q_value for secret in row.secrets] for row in corpora.in_id_order(find_secrets(docs)))
+    assert len(once) == 1 and twice == once * 2
+
+
+@pytest.mark.parametrize("encoding", randomness.ENCODINGS)
+def test_evidence_keeps_growing_with_length(encoding):
+    key = "".join(random.Random(5).choices("".join(randomness.ENCODINGS[encoding]), k=512))
+    chances = [randomness.RandomnessJudge().p_ordinary(key[:length], encoding) for length in (64, 128, 256, 512)]
+    assert all(longer < shorter / 100 for shorter, longer in itertools.pairwise(chances))
+
+
+@pytest.mark.parametrize("encoding", ["hex", "base32", "base64"])
+def test_the_likelihood_bound_holds_for_decoys(encoding):
+    bounds = np.array([randomness.likelihood_bound(decoy, encoding) for decoy in randomness._decoys(encoding, 32)])
+    assert all(np.mean(bounds <= level) <= level for level in (0.1, 0.01, 0.001))
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base64"])
 @pytest.mark.parametrize("length", [20, 200])
 def test_the_battery_rejects_random_strings_at_about_its_level(encoding, length):
@@ -70,6 +103,11 @@ def test_a_discovery_needs_more_evidence_among_more_candidates():
     assert randomness.q_values([0.04, 0.01, 0.9, 0.03]) == pytest.approx([0.16 / 3, 0.04, 0.9, 0.16 / 3])
 
 
+def test_encodings_share_the_rate_and_rejected_tokens_stay_rejected():
+    q_values = randomness.q_values_by_encoding([0.01, 1.0] + [1.0] * 998, ["base32", "hex"] + ["base62"] * 998)
+    assert q_values == pytest.approx([0.03] + [1] * 999)
+
+
 def test_redaction_changes_only_secrets_and_their_length(spark):
     docs = corpora.documents(spark, [f"é token={HEX} end", "plain", "plain", None], ids=[1, 2, 2, None])
     docs = corpora.with_clashing_columns(docs).withColumn("n_chars", F.lit(-1))
