@@ -98,6 +98,12 @@ def keep_leaders(docs: DataFrame, components: DataFrame) -> DataFrame:
     return docs.withColumn(key, _row_key()).dropDuplicates([key]).join(leaders, key).drop(key)
 
 
+def with_components(docs: DataFrame, components: DataFrame, *columns: str | Column) -> DataFrame:
+    """The `columns` of each row of `docs`, with its `n_shingles` and `component_id`. Only these are shuffled."""
+    labels = components.select("row_key", "n_shingles", "component_id").distinct()
+    return docs.select(*columns, _row_key().alias("row_key")).join(labels.hint("merge"), "row_key").drop("row_key")
+
+
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Link each probing set to the residents before it, by scanning the inverted lists of its shingles."""
     tile = tile.sort_by([("resident", "descending")])

@@ -7,6 +7,7 @@ from fieldcast.llm.decontamination import find_contamination
 from fieldcast.llm.frames import read
 from fieldcast.llm.jaccard_join import jaccard_join
 from fieldcast.llm.licences import fit_licence_model, scan_licences
+from fieldcast.llm.linking import with_components
 from fieldcast.llm.packing import pack_sequences
 from fieldcast.llm.repeats import remove_repeats
 from fieldcast.llm.secret_scan import PATTERNS, find_secrets
@@ -19,6 +20,8 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 TOKEN_LIMIT = 512
 
+_UNNAMED_CLUSTER = -(1 << 63)
+
 
 def _n_bytes() -> Column:
     return F.length(utf8()).cast("long")
@@ -82,13 +85,21 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack documents by their token counts, with equal texts as the duplicate clusters."""
+    """Pack documents that are already rid of near copies by their token counts, keeping equal texts apart."""
     return pack_sequences(count_tokens(docs, tokenizer_path).withColumn("cluster", F.xxhash64(utf8())))
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return pack_documents(read(spark, data_dir))
+    """The training sequence and offset of every piece of every document, with near copies kept apart.
+
+    Texts without words have no near copies and are grouped if equal. Groups without any id share one cluster.
+    """
+    docs = read(spark, data_dir)
+    columns = "doc_id", "source", "n_tokens", F.xxhash64(utf8()).alias("text_hash")
+    items = with_components(count_tokens(docs), jaccard_join(docs, with_links=False), *columns)
+    component = F.coalesce("component_id", F.lit(_UNNAMED_CLUSTER))
+    cluster = F.when(F.col("n_shingles") > 0, component).otherwise(F.col("text_hash"))
+    return pack_sequences(items.withColumn("cluster", cluster))
 
 
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
