@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Sequence
+from functools import reduce
 from math import ceil
 
 import pyarrow as pa
@@ -61,15 +63,55 @@ def _crowded_first(pieces: list[tuple[int, int | None, int | None]], capacity: i
     return sorted(range(len(pieces)), key=ranks.__getitem__)
 
 
-def _pack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
+def _fill_bins(pool: pa.Table, bin_ids: Sequence[int], capacity: int, per_source: int) -> pa.Table | None:
+    """The pieces with their places and the `room` left in their bins; none if they need more than `bin_ids`."""
     pool = pool.sort_by("draw")
     numbers = (pool[name].combine_chunks().dictionary_encode().indices.to_pylist() for name in ("source", "cluster"))
     pieces = list(zip(pool["n_tokens"].to_pylist(), *numbers))
     order = _crowded_first(pieces, capacity, per_source)
     pool, places = pool.take(order), conflict_free_best_fit([pieces[index] for index in order], capacity, per_source)
+    rooms = {number: capacity - offset - pieces[index][0] for index, (number, offset) in zip(order, places)}
+    if len(rooms) > len(bin_ids):
+        return None
+    packed = pool.append_column("bin_id", pa.array([bin_ids[number] for number, _ in places]))
+    packed = packed.append_column("bin_offset", pa.array([offset for _, offset in places]))
+    return packed.append_column("room", pa.array([rooms[number] for number, _ in places]))
+
+
+def _pack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
     first_bin = pool["pool"][0].as_py() * _BINS_PER_POOL
-    packed = pool.append_column("bin_id", pa.array([first_bin + number for number, _ in places]))
-    return packed.append_column("bin_offset", pa.array([offset for _, offset in places])).drop_columns(["pool", "draw"])
+    packed = _fill_bins(pool, range(first_bin, first_bin + _BINS_PER_POOL), capacity, per_source)
+    return packed.drop_columns(["pool", "draw"])
+
+
+def _repack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    """Move the pieces of whole bins into fewer of those bins, or leave them as they are."""
+    fewer = sorted(pool["bin_id"].unique().to_pylist())[:-1]
+    packed = _fill_bins(pool.drop_columns(["bin_id", "bin_offset", "room"]), fewer, capacity, per_source)
+    return (pool if packed is None else packed).drop_columns(["pool", "draw"])
+
+
+def _join_pools(packed: DataFrame, capacity: int, per_source: int, pool_pieces: int) -> DataFrame:
+    """Repack the bins with more room than average in new pools, and again the emptier of those, until one pool is left.
+
+    Bins stay whole when they are dealt, so no pass adds a bin.
+    """
+    finished = []
+    while True:
+        packed = settle_result(packed)
+        by_room = packed.groupBy("room").count().collect()
+        n_pieces = sum(count for _, count in by_room)
+        mean = sum(room * count for room, count in by_room) // n_pieces
+        pools = ceil(sum(count for room, count in by_room if room > mean) / pool_pieces)
+        if pools:
+            finished.append(packed.where(F.col("room") <= mean))
+            pool = F.pmod(F.xxhash64("bin_id", F.lit(len(finished))), F.lit(pools))
+            loose = packed.where(F.col("room") > mean).withColumns({"draw": F.xxhash64(*packed.columns), "pool": pool})
+            packed = loose.groupBy("pool").applyInArrow(
+                lambda bins: _repack_pool(bins, capacity, per_source), packed.schema
+            )
+        if pools <= 1:
+            return reduce(DataFrame.unionByName, finished, packed)
 
 
 def _enumerate(rows: DataFrame, count: str, name: str) -> DataFrame:
@@ -92,7 +134,8 @@ def pack_sequences(
     count, is one empty piece. Other columns are left out.
 
     Pieces are dealt by hash into pools of about `pool_pieces`, so a dominant source or cluster is spread
-    evenly, and each pool is packed in one task. The result does not depend on how `items` is partitioned.
+    evenly, and each pool is packed in one task. Further passes join the under-filled bins of different pools.
+    The result does not depend on how `items` is partitioned.
     """
     if capacity < 1 or per_source < 1 or not 1 <= pool_pieces <= _BINS_PER_POOL // 2:
         raise ValueError(f"need a positive capacity and quota, and pools of 1 to {_BINS_PER_POOL // 2} pieces")
@@ -110,8 +153,9 @@ def pack_sequences(
         draw.alias("draw"),
         F.pmod(draw, F.lit(pools)).alias("pool"),
     )
-    schema = pieces.drop("pool", "draw").schema.add("bin_id", "long").add("bin_offset", "long")
-    return pieces.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity, per_source), schema)
+    schema = pieces.drop("pool", "draw").schema.add("bin_id", "long").add("bin_offset", "long").add("room", "long")
+    packed = pieces.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity, per_source), schema)
+    return (_join_pools(packed, capacity, per_source, pool_pieces) if pools > 1 else packed).drop("room")
 
 
 def bin_summary(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -65,5 +65,12 @@ def test_every_token_is_placed_once_without_conflicts_however_the_input_is_split
     assert len(padding) == len(bins) and sum(padding) < 0.05 * sum(item[1] for item in items[:900])
 
 
+def test_under_filled_bins_of_different_pools_are_joined(spark):
+    items = literal_table(spark, [(n, 10, None, None) for n in range(4000)], ITEM_FIELDS)
+    bins = bin_summary(pack_sequences(items, 100, pool_pieces=200), 100).collect()
+    assert sorted(doc_id for row in bins for doc_id in row.doc_ids) == list(range(4000))
+    assert [row.padding for row in bins] == [0] * 400
+
+
 def test_an_empty_table_has_no_bins(spark):
     assert pack_sequences(literal_table(spark, [], ITEM_FIELDS)).collect() == []
