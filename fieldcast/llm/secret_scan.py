@@ -30,7 +30,7 @@ _PART = re.compile(r"[A-Za-z0-9]{20,}")
 
 def _known_secrets(text: str, present: set[re.Pattern]) -> list[tuple]:
     return [
-        (kind, *match.span(1), None, None)
+        (kind, *match.span(1), None, None, match.start())
         for kind, (pattern, shortest) in PATTERNS.items()
         if pattern in present
         for match in pattern.finditer(text)
@@ -61,7 +61,7 @@ def _secrets(text: str, present: set[re.Pattern], judge: RandomnessJudge, rate:
             q_value = q_values[text[start:end]]
             if q_value <= rate and covered.find(0, start, end) >= 0:
                 covered[start:end] = b"\1" * (end - start)
-                found.append((RANDOM_KIND, start, end, encoding, q_value))
+                found.append((RANDOM_KIND, start, end, encoding, q_value, start))
     return sorted(found, key=lambda secret: secret[1])
 
 
@@ -89,16 +89,17 @@ def _blank_secrets(texts: list[bytes], judge: RandomnessJudge, rate: float, plac
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add `secrets`, the spans of each text's secrets in code points, by start and then by kind.
 
-    The kinds in `PATTERNS` are always reported; the span of an assignment is its value. Every token of
+    The kinds in `PATTERNS` are always reported. The span of an assignment is its value, and `match_start` is
+    where the name before it begins; for all other kinds that is `start`. Every token of
     20 characters or more also takes the chi-squared, runs and serial-correlation tests for its encoding.
     Those that stand at `false_discovery_rate` among the document's distinct tokens, given their lengths, and that
     no other span covers, are of kind `random` and carry their `encoding` and `q_value`.
 
     A document is judged alone and needs no shuffle. Null and empty texts have no secrets.
     """
-    fields = "secrets array<struct<kind: string, start: bigint, end: bigint, encoding: string, q_value: double>>"
+    secret = "kind: string, start: bigint, end: bigint, encoding: string, q_value: double, match_start: bigint"
     options = {"judge": RandomnessJudge(), "rate": false_discovery_rate}
-    return with_fields(docs, over_texts(_list_secrets, fields, utf8(), **options))
+    return with_fields(docs, over_texts(_list_secrets, f"secrets array<struct<{secret}>>", utf8(), **options))
 
 
 def redact_secrets(

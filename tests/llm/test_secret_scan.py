@@ -122,8 +122,17 @@ def test_the_report_digests_known_shapes_and_lists_all(spark, tmp_path):
     key = "".join(random.Random(3).choices("".join(randomness.ENCODINGS["base62"]), k=32))
     texts = [f"secret={HEX} {key}", None]
     corpora.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    known = "assign:7:39,hex:7:39"
+    known = "assign:0:39,hex:7:39"
     assert corpora.in_id_order(secret_report(spark, str(tmp_path))) == [
         (0, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},random:40:72"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_the_report_spans_whole_assignments_in_code_points(spark, tmp_path):
+    text = f"😀 {'0' * 24} API_KEY' = 'abc.def' token=short"  # Made up for the test.
+    corpora.documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    known = "hex:2:26,assign:27:46"
+    assert secret_report(spark, str(tmp_path)).collect() == [
+        (0, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), known)
+    ]
