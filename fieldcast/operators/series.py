@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldcast.operators.small import literal_table
-from fieldcast.session import task_rows
+from fieldcast.session import partition_rows, task_rows
 from fieldcast.sources.storage import stage
 
 # Bounds both the series that are cut and their segments, and so every table collected or broadcast here.
@@ -38,6 +38,25 @@ def segment_count(n_rows: int, limit: int) -> int:
     return min(max(math.ceil(2 * n_rows / limit), 1), MAX_SEGMENTS)
 
 
+def short_and_long(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of the groups that fit one task, those of any longer groups, and the number of the latter.
+
+    Many short groups are dealt by row count. Adaptive execution goes by compressed size, which leaves a task
+    millions of rows to sort. Later windows and groupings that include `keys` need no further shuffle.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    sizes = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > task_rows(spark))
+    longest = sizes.orderBy(F.desc("_rows")).limit(MAX_SEGMENTS).toArrow()
+    short, long, n_long = rows, None, sum(longest["_rows"].to_pylist())
+    if n_long:
+        long_keys = F.broadcast(spark.createDataFrame(longest, sizes.schema).select(keys))
+        short, long = (rows.join(long_keys, keys, how) for how in ("left_anti", "left_semi"))
+    partitions = math.ceil((rows.count() - n_long) / partition_rows(spark))
+    if partitions > spark.sparkContext.defaultParallelism:
+        short = short.repartition(min(partitions, MAX_SEGMENTS), *keys)
+    return short, long, n_long
+
+
 @dataclass(frozen=True)
 class _Segments:
     """The stored rows of the long series, numbered without gaps, and their division into equal segments."""
@@ -104,24 +123,24 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Count the series of `rows` now, and sort and store the long ones."""
-        spark, keys = rows.sparkSession, list(keys)
-        limit = task_rows(spark)
-        sizes = rows.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        longest = sizes.orderBy(F.desc("_rows")).limit(MAX_SEGMENTS).toArrow()
-        if not longest.num_rows:
-            return cls(keys, order, rows)
-        long_keys = F.broadcast(spark.createDataFrame(longest, sizes.schema).select(keys))
-        partitions = segment_count(sum(longest["_rows"].to_pylist()), limit)
-        ranges = rows.join(long_keys, keys, "left_semi").repartitionByRange(partitions, *keys, *order)
-        segments = _Segments.of(ranges, keys, order)
-        return cls(keys, order, rows.join(long_keys, keys, "left_anti"), segments.stored, segments)
+        keys = list(keys)
+        short, long, n_long = short_and_long(rows, keys)
+        if long is None:
+            return cls(keys, order, short)
+        partitions = segment_count(n_long, task_rows(rows.sparkSession))
+        segments = _Segments.of(long.repartitionByRange(partitions, *keys, *order), keys, order)
+        return cls(keys, order, short, segments.stored, segments)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one table."""
+        return self.per_series(lambda rows: rows)
+
+    def per_series(self, step: Step) -> DataFrame:
+        """The result of a `step` that treats each series alone. The short series are not shuffled again for it."""
         if self.long is None:
-            return self.short
-        return self.short.unionByName(self.long.drop(_INDEX, _POSITION, _SEGMENT))
+            return step(self.short)
+        return step(self.short).unionByName(step(self.long.drop(_INDEX, _POSITION, _SEGMENT)))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns computed from each row alone."""

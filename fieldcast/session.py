@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.fieldcast.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+PARTITION_ROWS_SETTING = "spark.fieldcast.partitionRows"
+DEFAULT_PARTITION_ROWS = 250_000
 CONCURRENT_JOBS = 8
 
 # Settings the jobs run best with. Whole-stage code for rows as wide as the feature table is too large
@@ -45,6 +47,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def partition_rows(spark: SparkSession) -> int:
+    """About how many rows, of many small groups together, a task sorts at once."""
+    return int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+
+
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so one's idle gaps are filled by the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.numeric import indicator
 from fieldcast.operators.ranking import top_per_group
+from fieldcast.operators.series import short_and_long
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.features import in_series
 
@@ -33,7 +34,13 @@ def daily_weather(readings: DataFrame, longest_gap: int = LONGEST_FILLED_GAP) ->
     The last report for a time counts, and a minimum above its maximum voids both. Gaps of up to `longest_gap`
     days are interpolated, except in rain; `n_filled` says how many of the row's measures were.
     """
-    reports = top_per_group(in_series(readings), ["location", "obs_time"], [F.desc("row_id")], 1)
+    short, long, _ = short_and_long(in_series(readings), ["location"])
+    days = _by_day(short, longest_gap)
+    return days if long is None else days.unionByName(_by_day(long, longest_gap))
+
+
+def _by_day(readings: DataFrame, longest_gap: int) -> DataFrame:
+    reports = top_per_group(readings, ["location", "obs_time"], [F.desc("row_id")], 1)
     crossed = F.col("tmin") > F.col("tmax")
     checked = reports.withColumns({name: F.when(crossed, None).otherwise(F.col(name)) for name in ("tmin", "tmax")})
     reported = checked.groupBy("location", F.to_date("obs_time").alias("day")).agg(
