@@ -18,7 +18,11 @@ def audit_stations(readings: DataFrame) -> DataFrame:
         "location", "row_id", "obs_time", all_present(MEASURES).alias("complete")
     )
     in_file_order = Series.of(rows, ["location"], ["row_id"]).with_running_max("latest_so_far", F.col("obs_time"))
-    times = in_file_order.rows.groupBy("location", "obs_time").agg(
+    return in_file_order.per_series(_roll_up)
+
+
+def _roll_up(rows: DataFrame) -> DataFrame:
+    times = rows.groupBy("location", "obs_time").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~F.col("complete")).alias("n_incomplete"),
         F.count_if(F.col("obs_time") < F.col("latest_so_far")).alias("n_late"),

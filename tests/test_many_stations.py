@@ -4,7 +4,7 @@ import pytest
 
 from fieldcast.session import PARTITION_ROWS_SETTING
 from fieldcast.sources.tables import MEASURES
-from fieldcast.weather import periods
+from fieldcast.weather import audit, periods
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -17,7 +17,7 @@ def made_up_readings(session):
     )
 
 
-@pytest.mark.parametrize("step", [periods.daily_weather])
+@pytest.mark.parametrize("step", [audit.audit_stations, periods.daily_weather])
 def test_tasks_follow_the_row_count_with_one_shuffle(spark, step):
     session, tasks = spark.newSession(), spark.sparkContext.defaultParallelism + 2
     session.conf.set(PARTITION_ROWS_SETTING, str(6000 // tasks))
