@@ -106,13 +106,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write `rows` as a new Parquet table.
 
-    Feature tables are mostly doubles that seldom repeat. Trying dictionaries on those doubles the time
-    of the write, so such tables keep dictionaries for their text only.
+    Feature tables are many times wider than the readings they come from. Dictionaries and Zstandard store them
+    in little over half the bytes of plain doubles under Snappy.
     """
     writer = rows.write
     if sum(kind == "double" for _, kind in rows.dtypes) > _FEW_DOUBLES:
-        text = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-        writer = writer.options(**{"parquet.enable.dictionary": False}, **text)
+        writer = writer.option("compression", "zstd")
     writer.parquet(path, partitionBy=partition_by)
 
 
