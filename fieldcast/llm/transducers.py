@@ -17,7 +17,9 @@ LETTERS, DIGITS, OTHERS, BLANKS, LED, BETWEEN, ONE_TO_GO, TWO_TO_GO = STATES = r
 _OPENS = (LETTERS, DIGITS, OTHERS, BLANKS, LED, BETWEEN, ONE_TO_GO, TWO_TO_GO, BETWEEN)
 _CONTRACTIONS = {SHORT_QUOTE: (b"s", b"t", b"m", b"d"), LONG_QUOTE: (b"re", b"ve", b"ll")}
 _CHUNK_BYTES = 64
-_MOST_TRANSITIONS = 600_000
+# A transition and its state take about 240 bytes in every worker. Whole words are kept as well, so only the
+# transitions that many words share are worth that.
+_MOST_TRANSITIONS = 40_000
 _MOST_WORDS, _LONGEST_KEPT_WORD = 150_000, 32
 _NEVER = 1 << 62
 

@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import sys
 from pathlib import Path
 
 import pytest
@@ -67,3 +68,12 @@ def test_the_report_on_the_sample(spark, sample_dir, library_counts):
     ids, texts = zip(*corpora.from_sql("SELECT doc_id, text FROM documents", sample_dir))
     expected = [(key, len(text.encode()), n, n > 512) for key, text, n in zip(ids, texts, library_counts(texts))]
     assert corpora.in_id_order(token_report(spark, sample_dir)) == expected
+
+
+def test_a_workers_tables_stay_small_on_a_large_vocabulary(library_counts):
+    draws, merger = random.Random(19), compile_tokenizer().merger
+    # The words are made up for the test.
+    texts = [" ".join("".join(draws.choices("abcdefghiklmnoprstuw", k=10)) for _ in range(25_000))]
+    assert own_counts(texts) == library_counts(texts)
+    kept = [merger._transitions, merger._rows, *merger._transitions, *merger._transitions.values(), *merger._states]
+    assert sum(map(sys.getsizeof, kept)) < 12 << 20
