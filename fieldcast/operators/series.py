@@ -171,6 +171,31 @@ class Series:
         padded = self._padded(compute, before, after)
         return padded._each(lambda rows: rows, lambda rows: rows.where(F.col(_SEGMENT) == padded.segments.holding()))
 
+    def with_leads(self, column: str, steps: Mapping[str, int]) -> Self:
+        """Add, under each name of `steps`, the value that `column` has so many rows ahead.
+
+        Long rows stay where they lie, also after a filter: a segment is only told the first values after it.
+        """
+        segment_key, reach = [*self.keys, _SEGMENT], max(steps.values())
+
+        def leads(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lead(column, ahead).over(window) for name, ahead in steps.items()}
+
+        def over_segments(rows: DataFrame) -> DataFrame:
+            rows, window = self._by_segment(rows), self._window(_SEGMENT)
+            place = F.row_number().over(window)
+            first = rows.withColumn("_place", place).where(F.col("_place") <= reach).groupBy(segment_key)
+            heads = first.agg(F.sort_array(F.collect_list(F.struct("_place", column)))[column].alias("_head"))
+            later = Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(1, reach)
+            following = F.slice(F.flatten(F.collect_list("_head").over(later)), 1, reach).alias("_following")
+            joined = rows.join(F.broadcast(stage(heads.select(*segment_key, following))), segment_key)
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            inside = joined.withColumns(leads(window) | {"_left": (F.count("*").over(whole) - place).cast("int")})
+            beyond = {name: F.get("_following", ahead - 1 - F.col("_left")) for name, ahead in steps.items()}
+            return inside.select(*rows.columns, *(F.coalesce(name, beyond[name]).alias(name) for name in steps))
+
+        return self._each(lambda rows: rows.withColumns(leads(self._window())), over_segments)
+
     def in_sequence(self, before: int, flag: str) -> DataFrame:
         """Lay the rows out for `mapInArrow`: each one marked `flag` directly follows its `before` predecessors.
 

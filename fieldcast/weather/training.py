@@ -59,11 +59,8 @@ def newest_complete_readings(readings: DataFrame, zone_lists: DataFrame) -> Data
 
 def with_targets(series: Series) -> Series:
     """Add the rain 1, 3 and 7 rows ahead, and drop the rows at the end that lack one of them."""
-
-    def targets(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({name: F.lead("prcp", horizon).over(window) for horizon, name in TARGETS.items()})
-
-    return series.with_frames(targets, after=max(HORIZONS)).where(all_present(TARGETS.values()))
+    steps = {name: horizon for horizon, name in TARGETS.items()}
+    return series.with_leads("prcp", steps).where(all_present(TARGETS.values()))
 
 
 def labelled_series(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> Series:

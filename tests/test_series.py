@@ -109,3 +109,13 @@ def test_a_gap_keeps_the_last_training_rows_out_of_both_splits(rows):
     split = in_order(split_each_series(Series.of(rows, ["key"], ["time", "id"]), gap=3).rows)
     assert list(split.split[split.key == "cool"]) == ["train"] * 13 + [None] * 3 + ["test"] * 4
     assert list(split.split[split.key == "single"]) == ["test"]
+
+
+@pytest.mark.parametrize("limit", [30, 10_000])
+def test_leads_reach_across_thinned_out_segments(rows, task_limit, limit):
+    task_limit(limit)
+    kept = ~F.col("id").between(100, 400) | (F.col("id") % 50 == 0)
+    series = Series.of(rows, ["key"], ["time", "id"]).where(kept).with_leads("x", {"next": 1, "seventh": 7})
+    plain = in_order(rows.where(kept))
+    expected = plain.assign(next=plain.groupby("key").x.shift(-1), seventh=plain.groupby("key").x.shift(-7))
+    pd.testing.assert_frame_equal(in_order(series.rows)[expected.columns], expected)
