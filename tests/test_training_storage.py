@@ -1,6 +1,7 @@
 """Rows as wide as the feature table are not shuffled, and are stored no more than needed."""
 
 from fieldcast.sources.tables import MEASURES
+from fieldcast.weather.history import StationHistory
 from fieldcast.weather.training import training_set
 from fieldcast.weather.zones import zone_lists_from
 from tests.work import work_of
@@ -23,3 +24,11 @@ def test_a_long_stations_features_are_not_shuffled_for_its_targets(spark, task_l
     with work_of(spark) as work:
         training = training_set(made_up_readings(spark), zone_lists_from(spark, {"Hills": ["Long"]}))
     assert training.count() == N_READINGS - 30 - 7 and work.shuffled_bytes < 250 * N_READINGS
+
+
+def test_stored_features_are_written_where_they_are_computed(spark, tmp_path):
+    history = StationHistory(spark, str(tmp_path))
+    history.initialise(made_up_readings(spark))
+    with work_of(spark) as work:
+        history.refresh_features()
+    assert history.features.read().count() == N_READINGS and work.shuffled_bytes < 100 * N_READINGS
