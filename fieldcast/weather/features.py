@@ -76,6 +76,16 @@ def row_features() -> dict[str, Column]:
     }
 
 
+def dependent_features() -> dict[str, Column]:
+    """The features that follow from a row's time and its other model inputs, and so need not be stored."""
+    return row_features() | {
+        "gdd": degree_days(F.col("tmin"), F.col("tmax")),
+        "moisture_index": moisture_index(F.col("prcp"), F.col("prcp_rolling_mean_30d")),
+        "prcp_change": F.col("prcp") - F.col("prcp_lag_1"),
+        "temp_change": F.col("tavg") - F.col("tavg_lag_1"),
+    }
+
+
 def with_lags_and_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Add rain and temperature some readings earlier, and the differences from the previous reading."""
     lags = {name: F.lag(measure, steps).over(window) for name, (measure, steps) in _LAGGED.items()}

@@ -20,6 +20,7 @@ from fieldcast.weather.features import (
     LAG_STEPS,
     MODEL_INPUTS,
     READING_ORDER,
+    dependent_features,
     further_measures,
     station_series,
     with_features,
@@ -65,6 +66,9 @@ def with_targets(series: Series) -> Series:
 
 def labelled_series(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> Series:
     """Complete readings with `columns` and targets. A target is the rain of a later complete reading."""
+    if "station_id" not in columns:
+        # Only whether there is a station number matters, and that takes less room in the shuffle.
+        readings = readings.withColumn("station_id", F.when(F.col("station_id").isNotNull(), False))
     return with_targets(complete_series(readings, zone_lists).keep("prcp", *columns))
 
 
@@ -73,7 +77,10 @@ def training_set(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[s
 
     The earliest 80% of all stations' rows together train, so no station learns from another's future.
     """
-    rows = stage(labelled_series(readings, zone_lists, columns).rows)
+    labelled = labelled_series(readings, zone_lists, columns).rows
+    dependent = dependent_features() if set(MODEL_INPUTS) <= set(columns) else {}
+    stored = stage(labelled.drop(*dependent))
+    rows = stored.select(*(dependent[name].alias(name) if name in dependent else name for name in labelled.columns))
     return rows.withColumn("split", F.when(earliest_share(rows, *READING_ORDER), TRAIN).otherwise(TEST))
 
 

@@ -2,7 +2,7 @@
 
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.history import StationHistory
-from fieldcast.weather.training import training_set
+from fieldcast.weather.training import labelled_series, training_set
 from fieldcast.weather.zones import zone_lists_from
 from tests.work import work_of
 
@@ -32,3 +32,10 @@ def test_stored_features_are_written_where_they_are_computed(spark, tmp_path):
     with work_of(spark) as work:
         history.refresh_features()
     assert history.features.read().count() == N_READINGS and work.shuffled_bytes < 100 * N_READINGS
+
+
+def test_features_that_follow_from_others_are_not_stored_and_come_back_exactly(spark):
+    tables = made_up_readings(spark), zone_lists_from(spark, {"Hills": ["Long"]})
+    training = training_set(*tables).drop("split")
+    assert {"gdd", "moisture_index", "temp_range"}.isdisjoint(spark.read.parquet(*training.inputFiles()).columns)
+    assert training.orderBy("row_id").toPandas().equals(labelled_series(*tables).rows.orderBy("row_id").toPandas())
