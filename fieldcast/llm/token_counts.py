@@ -78,7 +78,7 @@ class CompiledTokenizer:
         starts = self.splitter.word_starts(data)
         buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        counts = np.fromiter(map(self.merger.count, words.dictionary.to_numpy(False)), np.int64)
+        counts = self.merger.count_each(words.dictionary.to_numpy(False))
         at_end_marks = np.cumsum(counts[words.indices.to_numpy()])[data[starts] == END_MARK[0]]
         return np.diff(at_end_marks, prepend=0) - 1
 

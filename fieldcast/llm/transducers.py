@@ -1,7 +1,7 @@
 """A byte-level BPE tokenizer as two deterministic transducers: one splits words, the other counts their tokens."""
 
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, repeat
 
 import numpy as np
 
@@ -22,6 +22,8 @@ _CHUNK_BYTES = 64
 _MOST_TRANSITIONS = 40_000
 _MOST_WORDS, _LONGEST_KEPT_WORD = 150_000, 32
 _NEVER = 1 << 62
+# Fewer words than this are quicker to read one by one than side by side.
+_FEWEST_ABREAST = 48
 
 
 def _split_step(state: int, symbol: int) -> tuple[int, bool]:
@@ -98,6 +100,26 @@ class Splitter:
         return np.flatnonzero(emitted.T)
 
 
+class _Lookup:
+    """A fixed map from non-negative integers that answers whole arrays. Keys that share a slot are searched for."""
+
+    def __init__(self, entries: dict[int, int], missing: int) -> None:
+        self._keys, self._values = np.array([*sorted(entries.items()), (_NEVER, missing)]).T.copy()
+        self._bits = (4 * len(self._keys)).bit_length()
+        slots = self._slots(self._keys)
+        self._places = np.zeros(1 << self._bits, np.int32)
+        self._places[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(slots)))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).view(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        places = self._places.take(self._slots(keys)).astype(np.int64)
+        shared = np.flatnonzero(places < 0)
+        places[shared] = self._keys.searchsorted(keys[shared])
+        return np.where(self._keys.take(places) == keys, self._values.take(places), self._values[-1])
+
+
 class MergeTransducer:
     """Reads a word byte by byte; each transition carries the change that it makes to the token count.
 
@@ -106,7 +128,8 @@ class MergeTransducer:
     token before and the count there relative to now.
 
     Transitions are compiled on first use, because text reaches a small share of them, and a short word's
-    transitions are also kept composed into one. Both tables start afresh when they are full.
+    transitions are also kept composed into one. Both tables start afresh when they are full. Many new words are read
+    side by side instead, each step taking the transitions of all their states in a few array operations.
     """
 
     def __init__(self, merges: list[tuple[bytes, bytes]], most_transitions: int = _MOST_TRANSITIONS) -> None:
@@ -127,6 +150,10 @@ class MergeTransducer:
         self._trie = {
             nodes[path[:-1]] + path[-1]: (nodes.get(path), tokens.get(path)) for path in nodes | tokens if path
         }
+        packed = {key: (node or 0) << 24 | (0 if own is None else own + 1) for key, (node, own) in self._trie.items()}
+        self._steps = _Lookup(packed, 0)
+        self._ranks = _Lookup({left << 24 | right: rank for (left, right), rank in self._merged.items()}, _NEVER)
+        self._halves = np.array([pair or (0, 0) for pair in self._parts]).T.copy()
         self._most_transitions = most_transitions
         self._transitions: dict[int, tuple[int, int]] = {}
         self._states: list[tuple] = [(0, None, 0)]
@@ -183,3 +210,54 @@ class MergeTransducer:
                 self._words.clear()
             self._words[word] = tokens
         return tokens
+
+    def _each_stays_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`_stay_apart` for arrays of tokens."""
+        apart, pair, deadline = np.zeros(len(left), bool), np.arange(len(left)), _NEVER
+        while len(pair):
+            apart[pair] = so_far = self._ranks[left << 24 | right] >= deadline
+            latest = np.maximum(left, right)
+            undone = np.flatnonzero(so_far & (latest >= 256))
+            pair, left, right = pair.take(undone), left.take(undone), right.take(undone)
+            on_right = left <= right
+            deadline = latest.take(undone) + on_right
+            left = np.where(on_right, left, self._halves[1].take(left))
+            right = np.where(on_right, self._halves[0].take(right), right)
+        return apart
+
+    def _count_abreast(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """`count` for the words of falling `sizes` that make up `data`. The states' places form one flat list."""
+        starts, totals = sizes.cumsum() - sizes, np.zeros(len(sizes), np.int64)
+        last = np.full(len(sizes), -1)
+        word = node = before = count = np.zeros(0, np.int64)
+        for offset, n_words in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
+            kept = np.flatnonzero((node > 0) & (word < n_words))
+            fresh = np.arange(n_words), np.zeros(n_words, np.int64), last[:n_words], totals[:n_words]
+            word, node, before, count = map(np.append, (word[kept], node[kept], before[kept], count[kept]), fresh)
+            last = data.take(starts[:n_words] + offset).astype(np.int64)
+            step = self._steps[node + last.take(word)]
+            node, token = step >> 24, (step[: len(kept)] & 0xFFFFFF) - 1
+            # The byte alone is the last token unless a longer one stays apart from the token before it.
+            ends = token >= 0
+            inner = np.flatnonzero(ends & (before[: len(kept)] >= 0))
+            ends[inner] = self._each_stays_apart(before[inner], token[inner])
+            longer = np.flatnonzero(ends)
+            totals[:n_words] += 1
+            last[word[longer]], totals[word[longer]] = token[longer], count[longer] + 1
+        return totals
+
+    def count_each(self, words: np.ndarray) -> np.ndarray:
+        """`count` for an array of distinct byte strings."""
+        counts = np.fromiter(map(self._words.get, words, repeat(0)), np.int64, len(words))
+        new = np.flatnonzero(counts == 0)
+        sizes = np.fromiter(map(len, words[new]), np.int64, len(new))
+        longest, others = np.split(np.argsort(-sizes), [_FEWEST_ABREAST])
+        counts[new[longest]] = list(map(self.count, words[new[longest]]))
+        if len(others):
+            new, sizes = new[others], sizes[others]
+            counts[new] = self._count_abreast(np.frombuffer(b"".join(words[new]), np.uint8), sizes)
+            short = new[sizes <= _LONGEST_KEPT_WORD][-_MOST_WORDS:]
+            if len(self._words) + len(short) > _MOST_WORDS:
+                self._words.clear()
+            self._words.update(zip(words[short], counts[short].tolist(), strict=True))
+        return counts

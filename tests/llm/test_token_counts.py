@@ -77,3 +77,12 @@ def test_a_workers_tables_stay_small_on_a_large_vocabulary(library_counts):
     assert own_counts(texts) == library_counts(texts)
     kept = [merger._transitions, merger._rows, *merger._transitions, *merger._transitions.values(), *merger._states]
     assert sum(map(sys.getsizeof, kept)) < 12 << 20
+
+
+def test_new_words_are_read_side_by_side(library_counts, monkeypatch):
+    draws, count, one_by_one = random.Random(20), MergeTransducer.count, []
+    monkeypatch.setattr(MergeTransducer, "count", lambda merger, word: one_by_one.append(word) or count(merger, word))
+    # The words are made up for the test.
+    alphabets = ["etaoinshr", "ab", "=-", "0123456789", "éß日本語"] * 600
+    texts = ["".join(draws.choices(letters, k=draws.randrange(1, 60))) for letters in alphabets]
+    assert own_counts(texts) == library_counts(texts) and len(one_by_one) < 100
