@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.models.common import load_pipeline
-from fieldcast.models.forest import fit_forest
+from fieldcast.models.forest import fit_pooled_forest
 from fieldcast.operators.small import empty_table
-from fieldcast.operators.splits import TRAIN, of_split
 from fieldcast.sources.csv_files import parse_station_lines
 from fieldcast.sources.outputs import VersionedFolder, latest_run, new_run, output_folder
 from fieldcast.sources.storage import staging_scope
@@ -20,7 +19,6 @@ from fieldcast.streaming.loads import CsvLoad
 from fieldcast.streaming.stations import StationMonitor, growing_conditions, rain_outlook
 from fieldcast.streaming.weather import WeatherAlerts, ZoneDays, start_history_updates
 from fieldcast.weather.history import READING_KEY, StationHistory
-from fieldcast.weather.training import training_set
 
 
 def stream_station_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +71,7 @@ def stream_rain_forecast(
     root = output_folder(spark, output_dir)
     if model_path is None:
         if not VersionedFolder(spark, f"{root}/model").versions():
-            forest = fit_forest(of_split(training_set(*read_weather(spark, data_dir)), TRAIN))
+            forest = fit_pooled_forest(*read_weather(spark, data_dir))
             if forest is None:
                 schema = "row_id bigint, location string, obs_time timestamp_ntz, is_ready boolean, predicted double"
                 return empty_table(spark, schema)
