@@ -1,7 +1,8 @@
 """Spark session set-up and the library's own settings."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.maxFields": "40",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Has Spark remove a query's shuffle files when it ends, and not at some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -42,6 +45,19 @@ def build_session(
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the block, apply those of `settings` that the session leaves unset. They must not affect results."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given; larger groups are split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -10,6 +10,7 @@ from fieldcast.operators.profile import most_frequent, overview
 from fieldcast.operators.scaling import column_statistics
 from fieldcast.operators.series import Series
 from fieldcast.operators.splits import TEST, TRAIN, earliest_share, of_split
+from fieldcast.session import RELEASE_SHUFFLES, preferring
 from fieldcast.sources.storage import stage
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.features import (
@@ -75,9 +76,10 @@ def training_set(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[s
 
     The earliest 80% of all stations' rows together train, so no station learns from another's future.
     """
-    labelled = labelled_series(readings, zone_lists, columns).rows
     dependent = dependent_features() if set(MODEL_INPUTS) <= set(columns) else {}
-    stored = stage(labelled.drop(*dependent))
+    with preferring(readings.sparkSession, RELEASE_SHUFFLES):
+        labelled = labelled_series(readings, zone_lists, columns).rows
+        stored = stage(labelled.drop(*dependent))
     rows = stored.select(*(dependent[name].alias(name) if name in dependent else name for name in labelled.columns))
     return rows.withColumn("split", F.when(earliest_share(rows, *READING_ORDER), TRAIN).otherwise(TEST))
 
