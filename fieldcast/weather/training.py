@@ -22,6 +22,7 @@ from fieldcast.weather.features import (
     READING_ORDER,
     dependent_features,
     further_measures,
+    rain_means_as_counts,
     station_series,
     with_features,
 )
@@ -77,9 +78,10 @@ def training_set(readings: DataFrame, zone_lists: DataFrame, columns: Sequence[s
     The earliest 80% of all stations' rows together train, so no station learns from another's future.
     """
     dependent = dependent_features() if set(MODEL_INPUTS) <= set(columns) else {}
+    counts, means = rain_means_as_counts() if dependent else ({}, {})
     with preferring(readings.sparkSession, RELEASE_SHUFFLES):
         labelled = labelled_series(readings, zone_lists, columns).rows
-        stored = stage(labelled.drop(*dependent))
+        stored = stage(labelled.drop(*dependent).withColumns(counts)).withColumns(means)
     rows = stored.select(*(dependent[name].alias(name) if name in dependent else name for name in labelled.columns))
     return rows.withColumn("split", F.when(earliest_share(rows, *READING_ORDER), TRAIN).otherwise(TEST))
 

@@ -1,5 +1,7 @@
 """Rows as wide as the feature table are not shuffled, and are stored no more than needed."""
 
+from pyspark.sql import functions as F
+
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.history import StationHistory
 from fieldcast.weather.training import labelled_series, training_set
@@ -39,3 +41,12 @@ def test_features_that_follow_from_others_are_not_stored_and_come_back_exactly(s
     training = training_set(*tables).drop("split")
     assert {"gdd", "moisture_index", "temp_range"}.isdisjoint(spark.read.parquet(*training.inputFiles()).columns)
     assert training.orderBy("row_id").toPandas().equals(labelled_series(*tables).rows.orderBy("row_id").toPandas())
+
+
+def test_rolling_means_of_rain_are_stored_as_counts_and_come_back_exactly(spark):
+    odd_rain = """CASE WHEN row_id % 41 = 0 THEN NULL WHEN row_id = 300 THEN 4.9E-324D WHEN row_id < 500 THEN 0
+        WHEN row_id = 700 THEN double('inf') ELSE prcp END"""
+    tables = made_up_readings(spark).withColumn("prcp", F.expr(odd_rain)), zone_lists_from(spark, {"Hills": ["Long"]})
+    training = training_set(*tables).drop("split")
+    assert spark.read.parquet(*training.inputFiles()).select("prcp_rolling_mean_30d").distinct().count() <= 3
+    assert training.orderBy("row_id").toPandas().equals(labelled_series(*tables).rows.orderBy("row_id").toPandas())
