@@ -35,13 +35,16 @@ SEQUENCE_LENGTH = 30
 # The columns that preparing and scoring add to readings, which no further measure may be named like.
 DERIVED_COLUMNS = (*FEATURES, *TARGETS.values(), "zone", "split", "features", "predicted", "actual")
 
-# Every other feature is present when these are. Testing only these lets Spark skip the rolling
-# statistics in queries that do not return them.
-_DECISIVE_COLUMNS = ("station_id", *MEASURES, *LAG_FEATURES, *CHANGE_FEATURES, "moisture_index")
+# Every other feature is present when these and the moisture index are. Testing only these lets Spark skip the
+# rolling statistics in queries that do not return them.
+_DECISIVE_COLUMNS = ("station_id", *MEASURES, *LAG_FEATURES, *CHANGE_FEATURES)
 
 
 def _is_complete(readings: DataFrame) -> Column:
-    return all_present([*_DECISIVE_COLUMNS, *further_measures(readings)])
+    """Only negative rain can make the moisture index's divisor 0, so without any the index needs no test."""
+    (n_negative,) = readings.agg(F.count_if(F.col("prcp") < 0)).first()
+    doubtful = ["moisture_index"] if n_negative else []
+    return all_present([*_DECISIVE_COLUMNS, *doubtful, *further_measures(readings)])
 
 
 def _zoned_features(readings: DataFrame, zone_lists: DataFrame) -> Series:

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from fieldcast.sources.tables import MEASURES
 from fieldcast.weather.history import StationHistory
-from fieldcast.weather.training import labelled_series, training_set
+from fieldcast.weather.training import complete_series, labelled_series, training_set
 from fieldcast.weather.zones import zone_lists_from
+from tests.helpers import physical_plan
 from tests.work import work_of
 
 N_READINGS = 8000
@@ -50,3 +51,15 @@ def test_rolling_means_of_rain_are_stored_as_counts_and_come_back_exactly(spark)
     training = training_set(*tables).drop("split")
     assert spark.read.parquet(*training.inputFiles()).select("prcp_rolling_mean_30d").distinct().count() <= 3
     assert training.orderBy("row_id").toPandas().equals(labelled_series(*tables).rows.orderBy("row_id").toPandas())
+
+
+def test_rolling_rain_is_not_computed_just_to_tell_complete_readings(spark):
+    labelled = labelled_series(made_up_readings(spark), zone_lists_from(spark, {"Hills": ["Long"]}), MEASURES)
+    assert physical_plan(labelled.rows).count("Window [") == 2
+
+
+def test_a_reading_without_a_moisture_index_is_not_complete(spark):
+    rain = F.expr("if(row_id = 100, -3D, 0D)")
+    readings, zones = made_up_readings(spark).withColumn("prcp", rain), zone_lists_from(spark, {"Hills": ["Long"]})
+    kept = {row.row_id for row in complete_series(readings, zones).rows.select("row_id").collect()}
+    assert kept == {*range(30, 100), *range(130, N_READINGS)}
